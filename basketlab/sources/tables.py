@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlab.schemas import RAW_SCHEMAS
+
 # The six raw basket tables, in load order (dimensions before facts).
 CORE_TABLES = (
     "departments",
@@ -40,10 +42,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, keeping the known columns when listed."""
-    df = spark.read.parquet(table_path(folder, name))
-    cols = RAW_COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    """Read ``<folder>/<name>.parquet`` with its declared schema when it has one."""
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
