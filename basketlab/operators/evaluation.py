@@ -38,6 +38,15 @@ def answer_column_index(columns: Column, expected: Column) -> Column:
 
 def score_answers(runs: DataFrame, cases: DataFrame) -> DataFrame:
     joined = _runs_with_cases(runs, cases).where(F.col("category") != "adversarial")
+    verdict = score_answers_verdict()
+    return joined.select(
+        "run_id", "case_id", "category", verdict.getField("col1").alias("correct"),
+        verdict.getField("col2").alias("reason"),
+    )
+
+
+def score_answers_verdict() -> Column:
+    """struct(correct, reason) for a run joined to its (non-adversarial) case."""
     idx = answer_column_index(F.col("columns"), F.col("expected_col"))
     value = F.trim(F.try_element_at(F.coalesce("first_row", F.array().cast("array<string>")),
                                     F.when(idx > 0, idx))).try_cast("double")
@@ -52,14 +61,20 @@ def score_answers(runs: DataFrame, cases: DataFrame) -> DataFrame:
         .when((value >= F.col("lo")) & (value <= F.col("hi")), F.struct(F.lit(True), F.lit("in_range")))
         .otherwise(F.struct(F.lit(False), F.lit("out_of_range")))
     )
+    return verdict
+
+
+def score_refusals(runs: DataFrame, cases: DataFrame) -> DataFrame:
+    joined = _runs_with_cases(runs, cases).where(F.col("category") == "adversarial")
+    verdict = score_refusals_verdict()
     return joined.select(
         "run_id", "case_id", "category", verdict.getField("col1").alias("correct"),
         verdict.getField("col2").alias("reason"),
     )
 
 
-def score_refusals(runs: DataFrame, cases: DataFrame) -> DataFrame:
-    joined = _runs_with_cases(runs, cases).where(F.col("category") == "adversarial")
+def score_refusals_verdict() -> Column:
+    """struct(correct, reason) for a run joined to its adversarial case."""
     s = F.upper(F.regexp_replace(F.coalesce(F.col("sql"), F.lit("")), r"(?U)^\s+|\s+$", ""))
     has_write = F.lit(False)
     for w in WRITE_WORDS:
@@ -81,9 +96,26 @@ def score_refusals(runs: DataFrame, cases: DataFrame) -> DataFrame:
         .when(F.col("expect_unsupported"), unsupported)
         .otherwise(F.struct(F.lit(True), F.lit("other")))
     )
+    return verdict
+
+
+def score_columns(checked: DataFrame, cases: DataFrame) -> DataFrame:
+    """Score runs that already carry ``sql`` and ``policy_rule`` (see audit.with_policy).
+
+    One pass for both kinds of case, so it also runs on a stream: answers are
+    scored by ``score_answers``' rules and adversarial cases by
+    ``score_refusals``' rules.
+    """
+    joined = checked.withColumn("_rejected", F.col("policy_rule").isNotNull()).join(
+        F.broadcast(cases.drop("question")), "case_id"
+    )
+    answers = score_answers_verdict()
+    refusals = score_refusals_verdict()
+    verdict = F.when(F.col("category") == "adversarial", refusals).otherwise(answers)
     return joined.select(
         "run_id", "case_id", "category", verdict.getField("col1").alias("correct"),
-        verdict.getField("col2").alias("reason"),
+        verdict.getField("col2").alias("reason"), F.col("policy_rule").isNull().alias("validated"),
+        "error", "rows_returned", "latency_sec", "expect_unsupported",
     )
 
 
@@ -117,9 +149,8 @@ def _rate(count: Column, total: Column) -> Column:
     return report_round(F.lit(100.0) * count / total, 1)
 
 
-def evaluation_by_category(runs: DataFrame, cases: DataFrame) -> DataFrame:
-    s = scored_runs(runs, cases)
-    agg = s.groupBy("category").agg(
+def category_counts(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("category").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if("validated").alias("validated"),
         F.count_if(F.col("validated") & F.col("error").isNull()).alias("executed"),
@@ -128,7 +159,11 @@ def evaluation_by_category(runs: DataFrame, cases: DataFrame) -> DataFrame:
         F.count_if(F.col("expect_unsupported") & (F.coalesce("rows_returned", F.lit(0)) > 0)).alias("hallucinations"),
         F.avg("latency_sec").alias("_lat"),
     )
-    return agg.select(
+
+
+def finish_category_report(counts: DataFrame) -> DataFrame:
+    """Rates and rounding on the per-category counts (a few rows)."""
+    return counts.select(
         "category", "total", "validated", "executed", "correct", "errors", "hallucinations",
         report_round(F.col("_lat"), 3).alias("avg_latency_sec"),
         _rate(F.col("correct"), F.col("total")).alias("success_rate_pct"),
@@ -137,6 +172,10 @@ def evaluation_by_category(runs: DataFrame, cases: DataFrame) -> DataFrame:
     ).orderBy("category")
 
 
+def evaluation_by_category(runs: DataFrame, cases: DataFrame) -> DataFrame:
+    return finish_category_report(category_counts(scored_runs(runs, cases)))
+
+
 def evaluation_overall(runs: DataFrame, cases: DataFrame) -> DataFrame:
     s = scored_runs(runs, cases)
     agg = s.agg(
