@@ -205,3 +205,71 @@ def department_day_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def reorder_ratio_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return questions.reorder_ratio_by_hour(_wh(spark, folder))
+
+
+# Approximate, mined and fitted reports
+def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlab.operators import mining
+
+    return mining.approx_product_reach(_wh(spark, folder))
+
+
+def approx_basket_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlab.operators import mining
+
+    return mining.approx_basket_size_quantiles(_wh(spark, folder))
+
+
+def co_purchase_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlab.operators import mining
+
+    return mining.co_purchase_all_pairs(_wh(spark, folder))
+
+
+def fuzzy_match_products(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlab.operators import mining
+
+    return mining.fuzzy_match_products(_wh(spark, folder, with_nutrition=True))
+
+
+def holiday_calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Holiday features for every calendar date (UTC) on which logged runs started."""
+    from pyspark.sql import functions as F
+
+    from basketlab.operators import mining
+    from basketlab.sources.loaders import holiday_features
+
+    runs = read_table(spark, folder, "query_runs").select(
+        F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("started_at"))).alias("run_date")
+    )
+    holidays = holiday_features(read_table(spark, folder, "holiday_dates"))
+    return mining.holiday_calendar_features(runs, holidays, "run_date")
+
+
+def reorder_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the reorder model on even users, score every candidate, write and return the scores."""
+    from basketlab.operators import propensity
+    from basketlab.session import run_dir
+    from basketlab.sources.store import TableStore
+
+    store = TableStore(spark, run_dir(spark, "reorder_model"))
+    store.write("candidate_scores", propensity.reorder_propensity(_wh(spark, folder)))
+    return store.read("candidate_scores")
+
+
+# A department reorder ranking written as a user would type it.
+ADHOC_EXAMPLE = """
+SELECT d.department, COUNT(*) AS total_items, SUM(op.reordered) AS reordered_items
+FROM order_products__prior op
+JOIN products p ON op.product_id = p.product_id
+JOIN departments d ON p.department_id = d.department_id
+GROUP BY d.department
+ORDER BY reordered_items DESC
+"""
+
+
+def adhoc_sql(spark: SparkSession, folder: str, statement: str = ADHOC_EXAMPLE) -> DataFrame:
+    """Run a read-only statement over the eight warehouse tables, at most 500 rows."""
+    from basketlab.operators import adhoc
+
+    return adhoc.adhoc_sql(_wh(spark, folder, with_nutrition=True, with_holidays=True), statement)
