@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlab.operators.audit import with_policy, with_sql
 
@@ -129,7 +130,7 @@ def scored_runs(runs: DataFrame, cases: DataFrame) -> DataFrame:
     return scores.join(facts, "run_id").join(F.broadcast(flags), "case_id")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _python_round(values: pd.Series, places: pd.Series) -> pd.Series:
     """Python's own round() on doubles (ties to even on the exact binary value).
 
