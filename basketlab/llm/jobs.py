@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import fingerprints, language, licenses, mixing, near_copies, personal_data, quality, toxicity
+from basketlab.llm import fingerprints, language, language_model, licenses, mixing, near_copies, personal_data, quality, toxicity
 from basketlab.llm.tables import documents, remainder, training_texts
 
 
@@ -63,3 +63,11 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies of each document, named by its smallest id."""
     return near_copies.find_near_copies(documents(spark, folder))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of each document; a fifth of the ids, by hash, is never learned from."""
+    held_out = remainder(F.col("doc_id"), 5) == 1
+    return language_model.score_documents(documents(spark, folder), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
