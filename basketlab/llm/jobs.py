@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import fingerprints, language, language_model, licenses, mixing, near_copies, personal_data, quality, toxicity
+from basketlab.llm import benchmark_leaks, fingerprints, language, language_model, licenses, mixing, near_copies, personal_data, quality, toxicity
 from basketlab.llm.tables import documents, remainder, training_texts
 
 
@@ -71,3 +71,8 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_documents(documents(spark, folder), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items in documents, with the number of edited words and the place."""
+    return benchmark_leaks.find_leaks(documents(spark, folder), documents(spark, folder, "benchmark"))

@@ -64,16 +64,14 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most_repeats: float = 2
     )
 
 
-def with_copies(docs: DataFrame, share: float = 1.5, most_repeats: float = 2.0, seed: int = 17) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies`` (how often the mix takes the row).
+def with_copies(rows: DataFrame, share: float = 1.5, most_repeats: float = 2.0, seed: int = 17) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies`` (how often the mix takes the row).
 
-    Every row of ``docs`` stays, with all its columns except ones of those four
-    names, which are replaced. NULL and empty texts have size 0; a NULL source is
-    a source of its own. Repeated rows are drawn one by one. An empty table gives
-    an empty table.
+    ``rows`` has ``doc_id``, ``source`` and ``size`` in words; all of its rows and
+    columns stay. A NULL source is a source of its own. Repeated rows are drawn one by
+    one. An empty table gives an empty table.
     """
-    sized = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
-    targets = saved(source_targets(sized.select("source", "size"), share, most_repeats), "mix_targets")
+    targets = saved(source_targets(rows.select("source", "size"), share, most_repeats), "mix_targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     cells = F.ceil(F.col("source_rows") / F.lit(CELL_ROWS))
     cell = Window.partitionBy("source", "_cell").orderBy(F.col("size").desc(), F.xxhash64("doc_id", F.lit(seed)), "doc_id")
@@ -82,7 +80,7 @@ def with_copies(docs: DataFrame, share: float = 1.5, most_repeats: float = 2.0,
     part = F.col("_rate") - F.floor("_rate")
     drawn = F.floor(place * part + start) - F.floor((place - 1) * part + start)
     return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
+        rows.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
         .withColumn("_rate", rate)
         .withColumn("_cell", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), cells))
         .withColumn("copies", (F.floor("_rate") + drawn).cast("int"))
@@ -91,13 +89,17 @@ def with_copies(docs: DataFrame, share: float = 1.5, most_repeats: float = 2.0,
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as ``with_copies`` says, with its own columns."""
-    rows = with_copies(docs, **options)
-    return rows.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """The mix itself: every row of ``docs`` as often as ``with_copies`` says, with all its columns.
+
+    NULL and empty texts have size 0; they enter the mix like others of their source.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")
+    rows = with_copies(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), whole), **options)
+    return rows.where("copies > 0").select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes from it."""
-    return with_copies(docs.select("doc_id", "source", "text")).select(
+    return with_copies(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )

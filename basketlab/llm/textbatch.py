@@ -214,7 +214,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index(text))
+            column = batch.column(batch.schema.get_field_index("_read" if keep_text else text))
             for piece in slices(column, slice_bytes, slice_rows):
                 rest = [batch.column(batch.schema.get_field_index(n)).slice(piece.first_row, piece.rows) for n in names]
                 new = work(piece)
@@ -222,5 +222,6 @@ def map_texts(
                     rest + [v if isinstance(v, pa.Array) else pa.array(v) for v in new.values()], names + list(new)
                 )
 
-    ready = docs.withColumn(text, F.coalesce(F.col(text), F.lit("")))
-    return ready.mapInArrow(run, fields)
+    # With keep_text the column must keep its NULLs, so the texts to read travel beside it.
+    read = "_read" if keep_text else text
+    return docs.withColumn(read, F.coalesce(F.col(text), F.lit(""))).mapInArrow(run, fields)

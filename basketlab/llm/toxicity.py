@@ -193,3 +193,9 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     the score of a text without any toxic word. Other columns are passed on.
     """
     return map_texts(docs.drop("score", "best", "together", "passages"), lambda piece: _score_slice(piece, model), _RESULT)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose score is below ``threshold``, with all their columns."""
+    work = lambda piece: {"_toxic": _score_slice(piece, model)["score"] >= threshold}
+    return map_texts(docs, work, "_toxic BOOLEAN", keep_text=True).where("not _toxic").select(docs.columns)
