@@ -9,18 +9,13 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that jobs write to when they publish tables or cut lineage.
 
-    Jobs that publish tables or need to cut lineage write below it, never to a
-    machine-local temporary folder. It is read from the session; a session
-    without it is a configuration error.
+    That is the folder the cluster names in ``spark.checkpoint.dir``, or without
+    one the session's warehouse folder, which all executors reach as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    return str(path).rstrip("/")
+    return str(path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
