@@ -100,7 +100,7 @@ def with_next_text(marked: DataFrame, ids: DataFrame, parts: int) -> DataFrame:
     needs to see another one.
     """
     points = [p for p in ids.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 10_000)).first()[0] or []]
-    splits = [-float("inf"), *sorted({float(p) for p in points}), float("inf")]
+    splits = [-float("inf"), *sorted({float(p) for p in points} or {0.0}), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="_id", outputCol="_range", handleInvalid="keep")
 
     def ranged(df: DataFrame) -> DataFrame:

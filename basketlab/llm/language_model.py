@@ -95,7 +95,7 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             line, counts, begins = _line(piece)
             counts[begins[:-1] + HISTORY - 1] = True
             for cells in _cells(line):
-                np.add.at(table, cells[counts], 1)
+                np.add.at(table, cells[counts], np.int32(1))
     used = np.flatnonzero(table)
     for at in range(0, len(used), 1 << 17):
         part = used[at : at + (1 << 17)]
