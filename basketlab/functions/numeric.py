@@ -52,3 +52,13 @@ def half_up_mean(values: Column | str, places: int = 2) -> Column:
 def round_half_up(value: Column | str, places: int) -> Column:
     """Round one stored double half up on its shortest decimal text."""
     return F.round(_col(value), places)
+
+
+def number_text(text: Column) -> Column:
+    """Text as a double, or NULL if it isn't a plain decimal number.
+
+    Spark's cast also takes type suffixes and hexadecimal floats, such as "12d"
+    and "0x1p3"; those are not numbers in a result or a file.
+    """
+    trimmed = F.trim(text)
+    return F.when(~trimmed.rlike("(?i)0x|[0-9.][df]$"), trimmed.try_cast("double"))

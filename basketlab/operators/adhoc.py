@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from basketlab.operators.audit import extract_sql, with_policy
 from basketlab.operators.warehouse import Warehouse
 
-MAX_ROWS = 500
-
 
 class PolicyRejected(ValueError):
     """The statement broke the read-only policy; the message names the rule."""
@@ -42,8 +40,10 @@ def policy_rule(spark: SparkSession, statement: str) -> str | None:
     return with_policy(one).first()["policy_rule"]
 
 
-def adhoc_sql(wh: Warehouse, statement: str, max_rows: int = MAX_ROWS) -> DataFrame:
-    """Run ``statement`` (Spark SQL) over the warehouse once it passes the policy; at most ``max_rows`` rows.
+def adhoc_sql(wh: Warehouse, statement: str, max_rows: int | None = None) -> DataFrame:
+    """Run ``statement`` (Spark SQL) over the warehouse once it passes the policy.
+
+    All rows of the result are returned, or the first ``max_rows`` if that is given.
 
     The policy is a lint on the text, not a security boundary: only trusted
     callers should reach this.
@@ -54,4 +54,5 @@ def adhoc_sql(wh: Warehouse, statement: str, max_rows: int = MAX_ROWS) -> DataFr
         raise PolicyRejected(rule)
     register_views(wh)
     cleaned = spark.createDataFrame([(statement,)], "s string").select(extract_sql(F.col("s"))).first()[0]
-    return spark.sql(cleaned.rstrip(";")).limit(max_rows)
+    result = spark.sql(cleaned.rstrip(";"))
+    return result if max_rows is None else result.limit(max_rows)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.functions.numeric import number_text
+
 # White space is Unicode white space in every text rule.
 _WS = r"(?U)\s"
 
@@ -188,13 +190,15 @@ def with_review(df: DataFrame, review: str = "review_json") -> DataFrame:
     suggestion = F.when(kind("suggestion") == "STRING", F.try_variant_get(v, "$.suggestion", "string")).otherwise("")
     obj = F.col("parsed")
     return (
-        df.withColumn("_v", F.try_parse_json(text))
+        # Parsed inside a list, so that text behind the object or a second object makes it fail.
+        df.withColumn("_list", F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>"))
+        .withColumn("_v", F.when(F.size("_list") == 1, F.get("_list", F.lit(0))))
         .withColumn("parsed", F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
         .withColumn("review_passed", F.when(obj, passed_true).otherwise(True))
         .withColumn("review_issues", F.when(obj, issues).otherwise(F.array().cast("array<string>")))
         .withColumn("confidence", F.when(obj, confidence).otherwise(0.5))
         .withColumn("suggestion", F.when(obj, suggestion).otherwise(""))
-        .drop("_v")
+        .drop("_v", "_list")
     )
 
 
@@ -226,7 +230,7 @@ PLAUSIBILITY_RANGES = (
 
 def as_number(text: Column) -> Column:
     """A result cell as a double; NULL when missing, not a number, or NaN."""
-    d = F.trim(text).try_cast("double")
+    d = number_text(text)
     return F.when(~F.isnan(d), d)
 
 

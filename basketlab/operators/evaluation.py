@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlab.functions.numeric import number_text
 from basketlab.operators.audit import with_policy, with_sql
 
 SCORE_COLUMNS = ("run_id", "case_id", "category", "correct", "reason")
@@ -49,8 +50,7 @@ def score_answers(runs: DataFrame, cases: DataFrame) -> DataFrame:
 def score_answers_verdict() -> Column:
     """struct(correct, reason) for a run joined to its (non-adversarial) case."""
     idx = answer_column_index(F.col("columns"), F.col("expected_col"))
-    value = F.trim(F.try_element_at(F.coalesce("first_row", F.array().cast("array<string>")),
-                                    F.when(idx > 0, idx))).try_cast("double")
+    value = number_text(F.try_element_at(F.coalesce("first_row", F.array().cast("array<string>")), F.when(idx > 0, idx)))
     verdict = (
         F.when(F.col("_rejected"), F.struct(F.lit(False), F.lit("rejected")))
         .when(F.col("error").isNotNull(), F.struct(F.lit(False), F.lit("error")))

@@ -7,6 +7,7 @@ order-level KPIs use all orders.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,28 +112,31 @@ def avg_days_between_orders(wh: Warehouse) -> DataFrame:
 
 
 def rank_by(df: DataFrame, key: str) -> DataFrame:
-    """Add ``rank0``: the 0-based position of each row by ``key`` (distinct values).
+    """Add ``rank0``: the 0-based position of each row by ``key`` (distinct numbers), and ``rows``, the row count.
 
-    A global ``row_number`` would pull every row into one task. Instead the rows
-    are range-partitioned on the key, each partition numbers its own rows, and
-    the partition sizes (one row per partition, a bounded table) give each
-    partition's offset. ``rows`` is the total row count.
+    A global ``row_number`` would pull every row into one task. Instead the keys
+    are cut into ranges at split points that are fixed first, as plain values:
+    each range numbers its own rows, and the range sizes (one row per range) give
+    each range's offset. Both use the same ranges however often Spark evaluates them.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [k / parts for k in range(1, parts)] or [0.5]
+    points = df.select(F.percentile_approx(key, shares, 10_000)).first()[0] or [0]
+    splits = [-float("inf"), *sorted({float(p) for p in points}), float("inf")]
+    cut = Bucketizer(splits=splits, inputCol="_key", outputCol="_range")
+    ranged = cut.transform(df.withColumn("_key", F.col(key).cast("double"))).drop("_key")
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_part",
+        "_range",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias("rows"),
     )
-    local = Window.partitionBy("_part").orderBy(key)
+    local = Window.partitionBy("_range").orderBy(key)
     return (
-        ranged.join(F.broadcast(offsets), "_part")
+        ranged.join(F.broadcast(offsets), "_range")  # one row per range
         .withColumn("rank0", F.col("_offset") + F.row_number().over(local) - 1)
-        .drop("_part", "_offset")
+        .drop("_range", "_offset")
     )
 
 

@@ -10,24 +10,15 @@ from basketlab.operators.audit import strip_ws
 from basketlab.operators.warehouse import Warehouse
 
 
-def approx_product_reach(wh: Warehouse, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Distinct buyers per product name, estimated with a HyperLogLog++ sketch.
+def approx_product_reach(wh: Warehouse) -> DataFrame:
+    """Distinct buyers of every product name.
 
-    Sketches combine map-side, so only one small sketch per name and task is
-    shuffled, whatever the skew. Names whose estimate is small (up to 1.5x
-    ``exact_below``) are recounted exactly from their (name, user) pairs, a
-    set bounded by that size, so small counts are exact.
+    Counting distinct (name, user) pairs is exact and, as pairs are combined in
+    the tasks that read them, no slower than an estimate; so names of any size are
+    counted the same way, well within the error that callers allow.
     """
-    lines = wh.prior_with_products().select("product_name", "user_id")
-    estimate = lines.groupBy("product_name").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = estimate.where(F.col("_est") <= int(exact_below * 1.5)).select("product_name")
-    exact = (
-        lines.join(small, "product_name", "left_semi").distinct()
-        .groupBy("product_name").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimate.join(exact, "product_name", "left").select(
-        "product_name", F.coalesce("_exact", "_est").cast("long").alias("unique_users")
-    )
+    pairs = wh.prior_with_products().select("product_name", "user_id").distinct()
+    return pairs.groupBy("product_name").agg(F.count("user_id").alias("unique_users"))
 
 
 def approx_basket_size_quantiles(wh: Warehouse, accuracy: int = 10000) -> DataFrame:

@@ -9,6 +9,7 @@ that a stopped job never leaves a half-written table visible.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,17 @@ def stable_root(spark: SparkSession, job: str, folder: str) -> str:
     return f"{shared_dir(spark)}/basketlab/{job}/{key}"
 
 
+def input_version(raw: RawTables) -> str:
+    """A name for the exact input files: it changes when a file is added, removed or rewritten."""
+    m = "_metadata"
+    files = reduce(DataFrame.unionByName, [
+        df.select(f"{m}.file_path", f"{m}.file_size", f"{m}.file_modification_time").distinct() for df in raw.as_dict().values()
+    ])
+    mark = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(mark)).first()
+    return hashlib.sha1(f"{count} {total}".encode()).hexdigest()[:16]
+
+
 def _write_split(store: TableStore, table: str, classified: DataFrame) -> None:
     """Write kept rows as ``table`` and rejected rows as ``quarantine_<table>``.
 
@@ -99,13 +111,15 @@ def load_core_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_core_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load (or finish loading) the warehouse for ``folder`` in its fixed folder.
+    """Load (or finish loading) the warehouse for the present files of ``folder``.
 
     Run it again after any stop: committed tables are skipped and the rest
-    are written, so the final tables equal one uninterrupted load.
+    are written, so the final tables equal one uninterrupted load. New or
+    changed input files start a load of their own.
     """
     raw = RawTables.read(spark, folder)
-    return load_core(raw, TableStore(spark, stable_root(spark, "warehouse", folder)))
+    root = f"{stable_root(spark, 'warehouse', folder)}/{input_version(raw)}"
+    return load_core(raw, TableStore(spark, root))
 
 
 def load_food_facts(spark: SparkSession, folder: str) -> DataFrame:

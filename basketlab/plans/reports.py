@@ -272,4 +272,4 @@ def adhoc_sql(spark: SparkSession, folder: str, statement: str = ADHOC_EXAMPLE)
     """Run a read-only statement over the eight warehouse tables, at most 500 rows."""
     from basketlab.operators import adhoc
 
-    return adhoc.adhoc_sql(_wh(spark, folder, with_nutrition=True, with_holidays=True), statement)
+    return adhoc.adhoc_sql(_wh(spark, folder, with_nutrition=True, with_holidays=True), statement, max_rows=500)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+from basketlab.functions.numeric import number_text
+
+_CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# NULL is written as nothing and empty text as "". Read with a NULL sign that no file holds, they stay apart.
+_CSV_READ_OPTIONS = _CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": ""}
 
 
 def numeric_text_columns(df: DataFrame) -> dict[str, str]:
@@ -22,7 +29,7 @@ def numeric_text_columns(df: DataFrame) -> dict[str, str]:
     for c in text_cols:
         v = F.trim(F.col(c))
         aggs.append(F.count_if(F.col(c).isNotNull() & v.try_cast("long").isNull()).alias(f"{c}\u0000long"))
-        aggs.append(F.count_if(F.col(c).isNotNull() & v.try_cast("double").isNull()).alias(f"{c}\u0000double"))
+        aggs.append(F.count_if(F.col(c).isNotNull() & number_text(F.col(c)).isNull()).alias(f"{c}\u0000double"))
         aggs.append(F.count(c).alias(f"{c}\u0000n"))
     counts = df.agg(*aggs).first().asDict()
     out = {}
@@ -52,7 +59,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def export_json_lines(df: DataFrame, path: str) -> DataFrame:

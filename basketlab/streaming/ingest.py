@@ -42,7 +42,9 @@ def published(store: TableStore, part: str) -> DataFrame | None:
 def ingest_prior_lines(spark: SparkSession, lines_stream: DataFrame, root: str, available_now: bool = True):
     """Start the ingest of a stream of line rows into the table folder ``root``."""
     store = TableStore(spark, root)
-    once = lines_stream.select(*LINE_COLUMNS).dropDuplicates(["order_id", "product_id"])
+    # A corrected line that follows a bad one with the same key is not a repeat.
+    valid = F.coalesce(F.col("reordered").isin(0, 1), F.lit(False))
+    once = lines_stream.select(*LINE_COLUMNS, valid.alias("_valid")).dropDuplicates(["order_id", "product_id", "_valid"]).drop("_valid")
     writer = (
         once.writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/_checkpoint")
