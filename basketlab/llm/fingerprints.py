@@ -90,8 +90,8 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
-def with_next_text(marked: DataFrame, ids: DataFrame, parts: int) -> DataFrame:
-    """Add ``next_text`` and ``next_fingerprint`` of the row with the next higher ``doc_id``.
+def with_next_text(texts: DataFrame, ids: DataFrame, parts: int) -> DataFrame:
+    """Add each row's fingerprint, and the text and fingerprint of the row with the next higher ``doc_id``.
 
     The last row is followed by the first. Rows without an id come last; rows that
     share an id follow each other by a hash of their text. ``ids`` holds the ids
@@ -109,19 +109,18 @@ def with_next_text(marked: DataFrame, ids: DataFrame, parts: int) -> DataFrame:
     by_range = Window.orderBy("_range")
     first_ids = ranged(ids).groupBy("_range").agg(F.min("doc_id").alias("doc_id"))
     before = F.coalesce(F.lag("_range").over(by_range), F.max("_range").over(Window.partitionBy()))
-    first_ids = first_ids.select("_range", before.alias("_before"), F.col("doc_id").alias("_first"))
-    rows = ranged(marked)
-    columns = [c for c in marked.columns]
+    # One row per range. As a written table its size is known, so the texts are not shuffled for this join.
+    first_ids = saved(first_ids.select(before.alias("_before"), F.col("doc_id").alias("_first")), "range_starts")
     followers = (
-        marked.join(first_ids, marked["doc_id"].eqNullSafe(F.col("_first"))).groupBy("_before")
-        .agg(F.min_by(F.struct(*columns), F.xxhash64("text")).alias("row"))
+        texts.join(first_ids, texts["doc_id"].eqNullSafe(F.col("_first"))).groupBy("_before")
+        .agg(F.min_by(F.struct(*texts.columns), F.xxhash64("text")).alias("row"))
         .select("row.*", F.col("_before").alias("_range"), F.lit(1).alias("_copy"))
     )
     order = Window.partitionBy("_range").orderBy("_copy", "doc_id", F.xxhash64("text"))
     return (
-        rows.withColumn("_copy", F.lit(0)).unionByName(followers)
-        .withColumn("next_text", F.lead("text").over(order)).withColumn("next_fingerprint", F.lead("fingerprint").over(order))
-        .where("_copy = 0").drop("_copy", "_range")
+        fingerprints(ranged(texts).withColumn("_copy", F.lit(0)).unionByName(followers), keep_text=True)
+        .withColumn("_next", F.lead(F.struct("text", "fingerprint")).over(order)).where("_copy = 0")
+        .select(*texts.columns, "fingerprint", F.col("_next.text").alias("next_text"), F.col("_next.fingerprint").alias("next_fingerprint"))
     )
 
 
@@ -133,7 +132,7 @@ def edit_report(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = with_next_text(fingerprints(texts, keep_text=True), docs.select("doc_id"), parts)
+    rows = with_next_text(texts, docs.select("doc_id"), parts)
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.expr("left(text, int(n_chars - floor(n_chars / 2)))"), F.substring(F.col("next_text"), F.lit(1), half))
     ready = rows.withColumn("n_chars", F.length("text").cast("long")).select(
