@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 import pytest
-from corpus import SCHEMA, no_documents, odd_documents, odd_rows, prose
+from corpus import no_documents, odd_documents, odd_rows, prose
 from pyspark.sql import functions as F
 
 from basketlab.llm import language, language_model, quality, toxicity
