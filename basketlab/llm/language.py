@@ -195,7 +195,7 @@ def fit(docs: DataFrame, allowed: Column, limit: int = TRAINING_ROWS) -> Languag
     """
     usable = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
     chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    texts = usable.select("doc_id", "text", "lang").join(chosen, "doc_id").select("text", "lang")
+    texts = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("text", "lang")
     drawn = map_texts(texts, _draw_windows, "windows ARRAY<BINARY>").select("lang", F.explode("windows").alias("w"))
     rows = drawn.toPandas().sort_values(["lang", "w"], ignore_index=True)
     if rows.empty:

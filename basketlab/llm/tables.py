@@ -29,14 +29,15 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, allowed: Colu
 
     ``labels`` holds ``doc_id`` and the 0/1 column ``label``; ``allowed`` is a
     condition on ``doc_id``. Documents are chosen by a hash of their id. An id
-    that is labelled twice counts as 1 if any of its labels is 1.
+    that is labelled twice counts as 1 if any of its labels is 1. The chosen ids are
+    never more than ``limit``, so they are sent to the texts and no text is shuffled.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & allowed)
         .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     )
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
