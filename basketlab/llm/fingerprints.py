@@ -11,6 +11,8 @@ joined in Spark, and the Jaccard similarity of the full sets confirms each pair.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -90,14 +92,22 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
-def with_next_text(texts: DataFrame, ids: DataFrame, parts: int) -> DataFrame:
-    """Add each row's fingerprint, and the text and fingerprint of the row with the next higher ``doc_id``.
+def _pack_slice(piece: Slice) -> dict[str, object]:
+    """Each text's fingerprint, and the text compressed for its way to the neighbour."""
+    data = piece.data.tobytes()
+    packed = [zlib.compress(data[a:b], 1) for a, b in zip(piece.offsets[:-1], piece.offsets[1:])]
+    return {"fingerprint": _binary(signatures(piece)), "packed": pa.array(packed, pa.binary())}
+
 
-    The last row is followed by the first. Rows without an id come last; rows that
-    share an id follow each other by a hash of their text. ``ids`` holds the ids
-    alone. They are cut into ``parts`` ranges of about equal row counts at fixed
-    points; each range also gets a copy of the row that follows it, so no range
-    needs to see another one.
+def with_next_text(texts: DataFrame, ids: DataFrame, parts: int) -> DataFrame:
+    """(doc_id, packed, fingerprint, next_packed, next_fingerprint): each row and the one with the next higher ``doc_id``.
+
+    Texts are compressed one by one, as they all have to be shuffled. The last row is
+    followed by the first. Rows without an id come last; rows that share an id
+    follow each other by a hash of their text. ``ids`` holds the ids alone. They
+    are cut into ``parts`` ranges of about equal row counts at fixed points; each
+    range also gets a copy of the row that follows it, so no range needs to see
+    another one.
     """
     points = [p for p in ids.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 10_000)).first()[0] or []]
     splits = [-float("inf"), *sorted({float(p) for p in points} or {0.0}), float("inf")]
@@ -111,19 +121,38 @@ def with_next_text(texts: DataFrame, ids: DataFrame, parts: int) -> DataFrame:
     before = F.coalesce(F.lag("_range").over(by_range), F.max("_range").over(Window.partitionBy()))
     # One row per range. As a written table its size is known, so the texts are not shuffled for this join.
     first_ids = saved(first_ids.select(before.alias("_before"), F.col("doc_id").alias("_first")), "range_starts")
+    texts = texts.select("doc_id", "text", F.xxhash64("text").alias("_tie"))
     followers = (
         texts.join(first_ids, texts["doc_id"].eqNullSafe(F.col("_first"))).groupBy("_before")
-        .agg(F.min_by(F.struct(*texts.columns), F.xxhash64("text")).alias("row"))
+        .agg(F.min_by(F.struct(*texts.columns), "_tie").alias("row"))
         .select("row.*", F.col("_before").alias("_range"), F.lit(1).alias("_copy"))
     )
-    order = Window.partitionBy("_range").orderBy("_copy", "doc_id", F.xxhash64("text"))
+    order = Window.partitionBy("_range").orderBy("_copy", "doc_id", "_tie")
+    rows = ranged(texts).withColumn("_copy", F.lit(0)).unionByName(followers)
     return (
-        fingerprints(ranged(texts).withColumn("_copy", F.lit(0)).unionByName(followers), keep_text=True)
-        .withColumn("_next", F.lead(F.struct("text", "fingerprint")).over(order)).where("_copy = 0")
-        .select(*texts.columns, "fingerprint", F.col("_next.text").alias("next_text"), F.col("_next.fingerprint").alias("next_fingerprint"))
+        map_texts(rows, _pack_slice, "fingerprint BINARY, packed BINARY")
+        .withColumn("_next", F.lead(F.struct("packed", "fingerprint")).over(order)).where("_copy = 0")
+        .select("doc_id", "packed", "fingerprint", F.col("_next.packed").alias("next_packed"), F.col("_next.fingerprint").alias("next_fingerprint"))
     )
 
 
+def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack both texts of a row and put the start of the next one in place of the last half."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            lengths, edited = [], []
+            for own, other in zip(part.column("packed"), part.column("next_packed")):
+                text, following = (zlib.decompress(x.as_buffer()).decode("utf-8", "replace") for x in (own, other))
+                half = len(text) // 2
+                lengths.append(len(text))
+                edited.append(text[: len(text) - half] + following[:half])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(edited, pa.string()), part.column("fingerprint"), part.column("next_fingerprint")],
+                ["doc_id", "n_chars", "text", "fingerprint", "next_fingerprint"],
+            )
+
+
 def edit_report(docs: DataFrame) -> DataFrame:
     """Fingerprint of each text and of an edited one, and how alike they and the next text are.
 
@@ -133,10 +162,9 @@ def edit_report(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = with_next_text(texts, docs.select("doc_id"), parts)
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.expr("left(text, int(n_chars - floor(n_chars / 2)))"), F.substring(F.col("next_text"), F.lit(1), half))
-    ready = rows.withColumn("n_chars", F.length("text").cast("long")).select(
-        "doc_id", "n_chars", edited.alias("text"), "fingerprint", "next_fingerprint"
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    ready = rows.mapInArrow(
+        _edited, f"doc_id {id_type}, n_chars BIGINT, text STRING, fingerprint BINARY, next_fingerprint BINARY"
     ).withColumn("edited_sha256", F.sha2(F.col("text"), 256))
     compared = map_texts(ready, lambda piece: {"edited_fingerprint": _binary(signatures(piece))}, "edited_fingerprint BINARY")
     return compared.select(
