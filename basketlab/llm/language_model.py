@@ -4,11 +4,14 @@ A text is read as its lower-case words with single spaces between them. The
 chance of each byte is a mixture of maximum-likelihood estimates from histories
 of zero to ``HISTORY`` bytes, which reach across words. The mixture weights
 depend on how often the two longest histories were seen (in buckets of powers of
-two), and are learned by expectation-maximisation on documents that the counts leave
-out.
+two). They are learned by expectation-maximisation on a twentieth of the documents,
+which the counts leave out.
+
+n-grams are counted exactly, in a Spark table keyed by the n-gram, which grows with
+the texts. A byte and its longest history are one n-gram, so the chance of a byte
+depends on its n-gram alone. Texts are joined with these chances in blocks of about
+``BLOCK_BYTES``: a block asks for each of its n-grams once, however often it occurs.
 
-n-grams are counted in Spark over all documents to learn from, in hashed tables
-of fixed size; with ``_BITS`` as set, a few per cent of the used cells are shared.
 As a yardstick every text also gets its log probability by plain word frequency, from
 exact counts of all words. The most frequent ``HEAD_WORDS`` words, which make up
 most of a text, are looked up inside the tasks that read the texts; all other
@@ -18,26 +21,26 @@ words are joined with the table of counts, so nothing is left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.tables import saved
-from basketlab.llm.textbatch import LOWER, SPACED, Slice, constants, map_texts, slices, words_of
+from basketlab.llm.textbatch import LOWER, SPACED, Slice, constants, slices, words_of
 
 HISTORY = 5
 HEAD_WORDS = 1 << 17
-HELD_OUT_TEXTS = 500
 HELD_OUT_SHARE = 20
-_BITS = (8, 16, 19, 21, 22, 23)
-_STARTS = np.concatenate([[0], np.cumsum([1 << b for b in _BITS])])
+BLOCK_BYTES = 1 << 26
+ROUNDS = 20
 _LEVELS = 16
 _BUCKETS = _LEVELS * _LEVELS
-_PAD, _SPACE, _STOP = 1, 32, 10
-_FACTORS = (constants(HISTORY + 1, 42) >> np.uint64(32)).astype(np.uint32)
+# No UTF-8 text holds the byte of the pad, and no word holds a space or a line end.
+_PAD, _SPACE, _STOP = 255, 32, 10
 _END = int(constants(1, 41).view(np.int64)[0])
 
 
@@ -68,103 +71,180 @@ def _line(piece: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return line, counts, begins
 
 
-def _cells(line: np.ndarray) -> Iterator[np.ndarray]:
-    """For n-grams of one byte, two bytes and so on: the table cell of the one that ends at each byte."""
-    value, mixed = line.astype(np.uint32) + np.uint32(1), np.zeros(len(line), np.uint32)
-    for k, bits in enumerate(_BITS):
-        if k == 0:
-            yield line.astype(np.int64)
-        elif k == 1:
-            pair = line.astype(np.int64)
-            pair[1:] |= pair[:-1] << 8 & 0xFF00
-            yield pair + _STARTS[1]
-        mixed[k:] += value[: len(value) - k] * _FACTORS[k]
-        if k > 1:
-            x = mixed ^ (mixed >> np.uint32(15))
-            x *= np.uint32(0x2C1B3C6D)
-            x ^= x >> np.uint32(13)
-            x *= np.uint32(0x297A2D39)
-            yield (x >> np.uint32(32 - bits)).astype(np.int64) + _STARTS[k]
-
-
-def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """n-gram counts of a whole partition for all cells in use."""
-    table = np.zeros(_STARTS[-1], np.int32)
+def _grams(line: np.ndarray) -> np.ndarray:
+    """Each byte and the ``HISTORY`` bytes before it as one number, the byte itself lowest."""
+    value = line.astype(np.int64)
+    grams = value.copy()
+    for k in range(1, HISTORY + 1):
+        grams[k:] |= value[:-k] << 8 * k
+    return grams
+
+
+def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number neighbouring rows by blocks of about ``BLOCK_BYTES`` of text."""
+    block, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for piece in slices(batch.column(batch.schema.get_field_index("text")), min(BLOCK_BYTES, 1 << 20)):
+            if size and size + len(piece.data) > BLOCK_BYTES:
+                block, size = block + 1, 0
+            size += len(piece.data)
+            part = batch.slice(piece.first_row, piece.rows)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(piece.rows, block))], [*part.schema.names, "block"])
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sum of each."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[begins], np.add.reduceat(n, begins) if len(begins) else n
+
+
+def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams, and how often they occur in texts to count and in held-out ones."""
+
+    def rows(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, n = _summed(*map(np.concatenate, zip(*parts)))
+        grams, role = keys >> 2, keys & 3
+        begins = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        columns = [np.full(len(begins), block), grams[begins], *[np.add.reduceat(np.where(role == r, n, 0), begins) for r in (1, 2)]]
+        for at in range(0, len(begins), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + (1 << 16)]) for c in columns], ["block", "gram", "counted", "held_out"])
+
+    current, parts = None, []
     for batch in batches:
-        for piece in slices(batch.column(0), 1 << 18):
+        blocks, roles = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        for piece in slices(batch.column(2), 1 << 20):
             line, counts, begins = _line(piece)
-            counts[begins[:-1] + HISTORY - 1] = True
-            for cells in _cells(line):
-                np.add.at(table, cells[counts], np.int32(1))
-    used = np.flatnonzero(table)
-    for at in range(0, len(used), 1 << 17):
-        part = used[at : at + (1 << 17)]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(table[part])], ["cell", "n"])
-
-
-@dataclass(frozen=True)
-class LetterModel:
-    """n-gram counts per table cell, number of bytes counted, and mixture weights per bucket."""
-
-    table: np.ndarray
-    total: int
-    weights: np.ndarray
-
-    def estimates(self, line: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each byte's bucket, and its estimates from histories of 0, 1, ... bytes."""
-        found, before, longest = [], None, [np.zeros(len(line), np.float32)] * 2
-        for cells in _cells(line):
-            n = self.table[cells].astype(np.float32)
-            found.append(n / np.float32(max(self.total, 1)) if before is None else np.minimum(n / np.maximum(before, 1), 1))
-            if before is not None:
-                longest = [longest[1], before]
-            before = np.concatenate([np.zeros(1, np.float32), n[:-1]])
-        shorter, longer = (np.minimum(np.log2(x + 1), _LEVELS - 1).astype(np.int64) for x in longest)
-        return longer * _LEVELS + shorter, found
-
-    def scores(self, piece: Slice) -> np.ndarray:
-        """log10 probability of each text."""
-        line, counts, begins = _line(piece)
-        bucket, found = self.estimates(line)
-        chance = self.weights[-1][bucket] / 256
-        for weight, estimate in zip(self.weights, found):
-            chance += weight[bucket] * estimate
-        sums = np.zeros(len(line) + 1)
-        np.cumsum(np.where(counts, np.log10(chance), 0), out=sums[1:], dtype=np.float64)
-        return np.minimum(sums[begins[1:]] - sums[begins[:-1]], 0)
-
-
-def fit(texts: DataFrame) -> LetterModel:
-    """Learn from (doc_id, text) rows.
-
-    A twentieth of them, by a hash of the id, is left out of the counts; of these,
-    at most ``HELD_OUT_TEXTS`` texts set the mixture weights. The driver gets those texts
-    and one sum per used table cell.
+            own = slice(piece.first_row, piece.first_row + piece.rows)
+            keys = _grams(line) << 2 | np.repeat(roles[own].astype(np.int64), np.diff(begins))
+            first = np.flatnonzero(np.diff(blocks[own], prepend=-1))
+            for low, high in zip(first, [*first[1:], piece.rows]):
+                block = blocks[own][low]
+                if block != current:
+                    if parts:
+                        yield from rows(current, parts)
+                    current, parts = block, []
+                part = slice(begins[low], begins[high])
+                found = pc.value_counts(pa.array(keys[part][counts[part]]))
+                parts.append((found.field("values").to_numpy(), found.field("counts").to_numpy()))
+                if sum(len(k) for k, _ in parts[1:]) > 1 << 22:
+                    parts = [_summed(*map(np.concatenate, zip(*parts)))]
+    if parts:
+        yield from rows(current, parts)
+
+
+def _estimates(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """A row per n-gram: its last byte's estimates from histories of 0, 1, ... bytes, then how often the two longest were seen.
+
+    ``grams`` are distinct and hold all n-grams with the same two bytes before the last.
+    ``pairs`` counts each byte after each other one in all texts.
     """
-    apart = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(43)), F.lit(HELD_OUT_SHARE)) == 0, F.lit(False))
-    counted = texts.where(~apart).select("text").mapInArrow(_count_partition, "cell INT, n INT")
-    sums = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(_STARTS[-1], np.float32)
-    table[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    flat = np.full((HISTORY + 2, _BUCKETS), 1 / (HISTORY + 2), np.float32)
-    model = LetterModel(table, int(table[: 1 << _BITS[0]].sum()), flat)
-    chosen = texts.where(apart).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(44)), "doc_id").limit(HELD_OUT_TEXTS)
-    held_out = texts.join(chosen.distinct(), "doc_id").select("text").toArrow()["text"].combine_chunks()
-    evidence = []
-    for piece in slices(held_out):
-        line, counts, _ = _line(piece)
-        bucket, found = model.estimates(line)
-        evidence.append((bucket[counts], np.stack([f[counts] for f in found] + [np.full(counts.sum(), 1 / 256, np.float32)])))
-    if not evidence:
-        return model
-    bucket, found = np.concatenate([e[0] for e in evidence]), np.concatenate([e[1] for e in evidence], axis=1)
-    weights = flat
-    for _ in range(20):
-        share = found * weights[:, bucket]
-        share /= share.sum(axis=0)
-        sums = np.stack([np.bincount(bucket, s, minlength=_BUCKETS) for s in share]) + 0.01
-        weights = (sums / sums.sum(axis=0)).astype(np.float32)
-    return replace(model, weights=weights)
+    last, before = grams & 255, grams >> 8 & 255
+    single, total = pairs.sum(axis=0), pairs.sum(axis=1)
+    out = [single[last] / max(single.sum(), 1), pairs[before, last] / np.maximum(total[before], 1)]
+    seen = []
+    for length in range(3, HISTORY + 2):
+        ending = grams & ((1 << 8 * length) - 1)
+        found = []
+        for key in (ending, ending >> 8):
+            _, at = np.unique(key, return_inverse=True)
+            found.append(np.bincount(at, counts)[at])
+        out.append(found[0] / np.maximum(found[1], 1))
+        seen.append(found[1])
+    return np.stack([*out, *seen[-2:]], axis=1)
+
+
+def _by_history(asked: DataFrame, work, schema: str) -> DataFrame:
+    """Apply ``work`` to (block, gram, counted, held_out) arrays that hold all rows of some histories, told apart by two bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[list[np.ndarray]] = []
+        size = 0
+        for batch in batches:
+            columns = [c.to_numpy() for c in batch.columns]
+            kept.append(columns)
+            size += batch.num_rows
+            near = columns[1] >> 8 & 0xFFFF
+            cut = int(np.searchsorted(near, near[-1])) if len(near) else 0
+            if size > 1 << 19 and cut:
+                kept[-1] = [c[:cut] for c in columns]
+                yield from work(*map(np.concatenate, zip(*kept)))
+                kept, size = [[c[cut:] for c in columns]], len(near) - cut
+        if size:
+            yield from work(*map(np.concatenate, zip(*kept)))
+
+    near = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+    return asked.repartition(near).sortWithinPartitions(near).mapInArrow(run, schema)
+
+
+def _mixed(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of each row of estimates, and each history length's part of the chance; the last part is the same for all bytes."""
+    shorter, longer = np.minimum(np.log2(values[:, -2:].T + 1), _LEVELS - 1).astype(np.int64)
+    bucket = longer * _LEVELS + shorter
+    return bucket, np.concatenate([values[:, :-2].T, np.full((1, len(values)), 1 / 256)]) * weights[:, bucket]
+
+
+def mixture_weights(evidence: DataFrame) -> np.ndarray:
+    """Weight of each history length in each bucket, from (held_out, estimates) of all held-out n-grams.
+
+    The driver gets one sum per weight and round.
+    """
+    weights = np.full((HISTORY + 2, _BUCKETS), 1 / (HISTORY + 2))
+
+    def expected(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(weights.shape)
+        for batch in batches:
+            bucket, share = _mixed(batch.column(1).flatten().to_numpy().reshape(-1, HISTORY + 3), weights)
+            share *= batch.column(0).to_numpy() / share.sum(axis=0)
+            sums += np.stack([np.bincount(bucket, s, minlength=_BUCKETS) for s in share])
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums.ravel()[used])], ["cell", "n"])
+
+    for _ in range(ROUNDS):
+        now = weights
+        shares = evidence.mapInArrow(lambda batches: expected(batches, now), "cell BIGINT, n DOUBLE").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        sums = np.full(weights.size, 0.01)
+        sums[shares["cell"].to_numpy()] += shares["n"].to_numpy()
+        sums = sums.reshape(weights.shape)
+        weights = sums / sums.sum(axis=0)
+    return weights
+
+
+def letter_chances(asked: DataFrame) -> DataFrame:
+    """(block, gram, chance): log10 probability of the last byte of each block's n-grams after the other bytes."""
+    found = asked.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("counted").alias("n"), F.sum("held_out").alias("m")).toArrow()
+    learning, held_out = np.zeros(1 << 16), np.zeros(1 << 16)
+    learning[found["pair"].to_numpy()], held_out[found["pair"].to_numpy()] = found["n"].to_numpy(), found["m"].to_numpy()
+    learning, final = learning.reshape(256, 256), learning.reshape(256, 256)
+
+    def held_out_runs(block, gram, counted, held_out) -> Iterator[pa.RecordBatch]:
+        grams, at = np.unique(gram, return_inverse=True)
+        n = np.bincount(at, held_out)
+        values = _estimates(grams, np.bincount(at, counted), learning)[n > 0]
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(n[n > 0].astype(np.int64)), lists], ["held_out", "estimates"])
+
+    weights = mixture_weights(saved(_by_history(asked.where("counted + held_out > 0"), held_out_runs, "held_out BIGINT, estimates ARRAY<DOUBLE>"), "held_out_runs"))
+
+    def chances(block, gram, counted, held_out) -> Iterator[pa.RecordBatch]:
+        grams, at = np.unique(gram, return_inverse=True)
+        _, parts = _mixed(_estimates(grams, np.bincount(at, counted), final), weights)
+        chance = np.minimum(np.log10(parts.sum(axis=0)), 0).astype(np.float32)[at]
+        for low in range(0, len(gram), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(c[low : low + (1 << 16)]) for c in (block, gram, chance)], ["block", "gram", "chance"])
+
+    return _by_history(asked, chances, "block BIGINT, gram BIGINT, chance FLOAT")
+
+
+def _letter_scores(piece: Slice, grams: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """log10 probability of each text, from the sorted n-grams of its block."""
+    line, counts, begins = _line(piece)
+    coded = pa.array(_grams(line)[counts]).dictionary_encode()
+    chance = chances[np.searchsorted(grams, coded.dictionary.to_numpy())]
+    sums = np.concatenate([[0.0], np.cumsum(chance[coded.indices.to_numpy()], dtype=np.float64)])
+    first = np.concatenate([[0], np.cumsum(counts)])[begins]
+    return np.minimum(sums[first[1:]] - sums[first[:-1]], 0)
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +265,18 @@ def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; counts come from rows where ``allowed`` holds.
     NULL and empty texts consist of the end token. Repeated rows are scored one by one.
     """
-    texts = docs.where(allowed).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    words = saved(word_counts(texts), "word_counts")
+    apart = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(43)), F.lit(HELD_OUT_SHARE)) == 0, F.lit(False))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    # Role 0: only scored; 1: counted; 2: held out until the mixture weights are learned.
+    numbered = docs.select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("_row"),
+        F.when(allowed, F.when(apart, 2).otherwise(1)).otherwise(0).alias("role"),
+    )
+    texts = saved(numbered.mapInArrow(_into_blocks, f"doc_id {id_type}, text STRING, _row BIGINT, role INT, block BIGINT"), "text_blocks")
+    words = saved(word_counts(texts.where("role > 0")), "word_counts")
     tokens, distinct_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = fit(texts)
+    asked = saved(texts.select("block", "role", "text").mapInArrow(_block_grams, "block BIGINT, gram BIGINT, counted BIGINT, held_out BIGINT"), "block_runs")
+    letters = letter_chances(asked)
     below = float(np.log10(max(tokens + 0.5 * (distinct_words + 1), 0.5)))
     head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
     order = np.argsort(head["word"].to_numpy())
@@ -196,7 +284,7 @@ def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
     frequent = np.append(head["word"].to_numpy()[order], np.iinfo(np.int64).max)
     base = np.append(np.log10(head["n"].to_numpy()[order] + 0.5) - below, 0.0)
 
-    def work(piece: Slice) -> dict[str, object]:
+    def work(piece: Slice, grams: np.ndarray, chances: np.ndarray) -> list[object]:
         found = words_of(piece, SPACED)
         # Each text's words, then its end.
         token = np.insert(found.hashes.view(np.int64), found.first[1:], _END)
@@ -205,16 +293,25 @@ def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
         known = frequent[at] == token
         row = np.repeat(np.arange(piece.rows), np.diff(first))
         rest = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
-        return {
-            "n_tokens": np.diff(first), "n_frequent": np.bincount(row[known], minlength=piece.rows),
-            "frequent_score": np.bincount(row[known], base[at[known]], minlength=piece.rows), "score": model.scores(piece),
-            "rest": pa.ListArray.from_arrays(pa.array(rest), pa.array(token[~known])),
-        }
+        return [
+            np.diff(first), np.bincount(row[known], minlength=piece.rows), np.bincount(row[known], base[at[known]], minlength=piece.rows),
+            _letter_scores(piece, grams, chances), pa.ListArray.from_arrays(pa.array(rest), pa.array(token[~known])),
+        ]
 
     own = ("doc_id", "n_tokens", "n_frequent", "frequent_score", "score")
-    rows = map_texts(
-        docs.select("doc_id", "text").withColumn("_row", F.monotonically_increasing_id()), work,
-        "n_tokens BIGINT, n_frequent BIGINT, frequent_score DOUBLE, score DOUBLE, rest ARRAY<BIGINT>", slice_bytes=1 << 18,
+
+    def score_block(block: pa.Table, letters: pa.Table) -> pa.Table:
+        order = np.argsort(letters["gram"].to_numpy())
+        grams, chance = letters["gram"].to_numpy()[order], letters["chance"].to_numpy()[order]
+        parts = []
+        for batch in block.to_batches():
+            for piece in slices(batch.column(2), 1 << 18):
+                ids = [batch.column(k).slice(piece.first_row, piece.rows) for k in range(2)]
+                parts.append(pa.RecordBatch.from_arrays(ids + [v if isinstance(v, pa.Array) else pa.array(v) for v in work(piece, grams, chance)], ["_row", *own, "rest"]))
+        return pa.Table.from_batches(parts)
+
+    rows = texts.select("_row", "doc_id", "text", "block").groupBy("block").cogroup(letters.groupBy("block")).applyInArrow(
+        score_block, f"_row BIGINT, doc_id {id_type}, n_tokens BIGINT, n_frequent BIGINT, frequent_score DOUBLE, score DOUBLE, rest ARRAY<BIGINT>"
     ).select("_row", *own, F.posexplode_outer("rest").alias("_at", "word"))
     # A text's own figures stay on its first line only. A text without rare words has one line with a word of its own.
     first_line = F.coalesce(F.col("_at"), F.lit(0)) == 0

@@ -104,3 +104,28 @@ def test_language_model(spark, monkeypatch, frequent):
     held_out = [r for r in scored if r.doc_id % 5 == 1 and r.doc_id >= 200]
     assert sum(r.score for r in held_out) > 1.3 * sum(r.base_score for r in held_out)
     assert language_model.score_documents(no_documents(spark), F.lit(True)).count() == 0
+
+
+def test_letter_counts_and_weights_use_every_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 14)
+    rows = [(k, prose(k, 30)) for k in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
+    seen = []
+    learn = language_model.mixture_weights
+    monkeypatch.setattr(language_model, "mixture_weights", lambda evidence: seen.extend([evidence, learn(evidence)]) or seen[1])
+    scored = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 600).collect()}
+    apart = {r.doc_id for r in docs.where(F.pmod(F.xxhash64("doc_id", F.lit(43)), F.lit(language_model.HELD_OUT_SHARE)) == 0).collect()}
+    runs = {k: [(b"\xff" * 5 + text.lower().encode() + b" \n")[i : i + 6] for i in range(len(text.encode()) + 2)] for k, text in rows}
+    assert seen[0].agg(F.sum("held_out")).first()[0] == sum(len(runs[k]) for k in apart if k < 600) > 0
+    counts, followed = Counter(), Counter()
+    for k in set(range(600)) - apart:
+        for run in runs[k]:
+            counts.update(run[i:] for i in range(6))
+            followed.update(run[i:5] for i in range(6))
+    for k in (0, 300, 650, 699):
+        chance = 0
+        for run in runs[k]:
+            estimates = [counts[run[i:]] / max(followed[run[i:5]], 1) for i in range(5, -1, -1)] + [1 / 256]
+            bucket = min(int(math.log2(followed[run[:5]] + 1)), 15) * 16 + min(int(math.log2(followed[run[1:5]] + 1)), 15)
+            chance += math.log10(sum(w * e for w, e in zip(seen[1][:, bucket], estimates)))
+        assert math.isclose(scored[k], chance, rel_tol=1e-6)
