@@ -5,7 +5,7 @@ chance of each byte is a mixture of maximum-likelihood estimates from histories
 of zero to ``HISTORY`` bytes, which reach across words. The mixture weights
 depend on how often the two longest histories were seen (in buckets of powers of
 two). They are learned by expectation-maximisation on a twentieth of the documents,
-which the counts leave out.
+with the counts of all others; the final counts hold both.
 
 n-grams are counted exactly, in a Spark table keyed by the n-gram, which grows with
 the texts. A byte and its longest history are one n-gram, so the chance of a byte
@@ -216,7 +216,7 @@ def letter_chances(asked: DataFrame) -> DataFrame:
     found = asked.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("counted").alias("n"), F.sum("held_out").alias("m")).toArrow()
     learning, held_out = np.zeros(1 << 16), np.zeros(1 << 16)
     learning[found["pair"].to_numpy()], held_out[found["pair"].to_numpy()] = found["n"].to_numpy(), found["m"].to_numpy()
-    learning, final = learning.reshape(256, 256), learning.reshape(256, 256)
+    learning, final = learning.reshape(256, 256), (learning + held_out).reshape(256, 256)
 
     def held_out_runs(block, gram, counted, held_out) -> Iterator[pa.RecordBatch]:
         grams, at = np.unique(gram, return_inverse=True)
@@ -229,7 +229,7 @@ def letter_chances(asked: DataFrame) -> DataFrame:
 
     def chances(block, gram, counted, held_out) -> Iterator[pa.RecordBatch]:
         grams, at = np.unique(gram, return_inverse=True)
-        _, parts = _mixed(_estimates(grams, np.bincount(at, counted), final), weights)
+        _, parts = _mixed(_estimates(grams, np.bincount(at, counted + held_out), final), weights)
         chance = np.minimum(np.log10(parts.sum(axis=0)), 0).astype(np.float32)[at]
         for low in range(0, len(gram), 1 << 16):
             yield pa.RecordBatch.from_arrays([pa.array(c[low : low + (1 << 16)]) for c in (block, gram, chance)], ["block", "gram", "chance"])

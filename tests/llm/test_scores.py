@@ -118,7 +118,7 @@ def test_letter_counts_and_weights_use_every_text(spark, monkeypatch):
     runs = {k: [(b"\xff" * 5 + text.lower().encode() + b" \n")[i : i + 6] for i in range(len(text.encode()) + 2)] for k, text in rows}
     assert seen[0].agg(F.sum("held_out")).first()[0] == sum(len(runs[k]) for k in apart if k < 600) > 0
     counts, followed = Counter(), Counter()
-    for k in set(range(600)) - apart:
+    for k in range(600):
         for run in runs[k]:
             counts.update(run[i:] for i in range(6))
             followed.update(run[i:5] for i in range(6))
