@@ -7,7 +7,7 @@ all its positions. Texts are read whole, in windows of ``WINDOW`` bytes that all
 start from an empty state, so thousands of windows go through the network at once.
 
 Training runs in numpy by backpropagation through time on windows drawn from a
-bounded number of labelled texts; it takes a few seconds and knows no language beforehand.
+bounded number of texts of each language, evenly over languages; it takes a few seconds and knows no language beforehand.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.llm.textbatch import Slice, constants, map_texts
 
 WINDOW = 32
 STATE = 8
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 2000
 WINDOWS_PER_TEXT = 4
 UNKNOWN = "und"
 _SPACE = 32
@@ -120,8 +120,10 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], steps:
     model = LanguageModel(languages, Reader.new(random), Reader.new(random), output)
     parameters = [*model.forward.parameters(), *model.backward.parameters(), output]
     mean, square = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
+    by_language, sizes = np.argsort(labels, kind="stable"), np.bincount(labels, minlength=len(languages))
     for step in range(1, steps + 1):
-        pick = random.integers(0, len(windows), batch)
+        drawn = random.integers(0, len(languages), batch)
+        pick = by_language[(np.cumsum(sizes) - sizes)[drawn] + random.integers(0, sizes[drawn])]
         columns, truth = np.ascontiguousarray(windows[pick].T), labels[pick]
         ahead, trace_ahead = model.forward.read(columns, keep=True)
         behind, trace_behind = model.backward.read(columns[::-1], keep=True)
@@ -189,13 +191,19 @@ def _draw_windows(piece: Slice) -> dict[str, object]:
 
 
 def fit(docs: DataFrame, allowed: Column, limit: int = TRAINING_ROWS) -> LanguageModel | None:
-    """Learn from ``text`` and ``lang`` of at most ``limit`` rows where ``allowed`` holds.
+    """Learn from ``text`` and ``lang`` of at most ``limit`` documents of each language where ``allowed`` holds.
 
-    The rows are chosen by a hash of their id. Without any usable row there is no model.
+    They are chosen by a hash of their id, so rare languages are learned as well as
+    frequent ones. Without any usable row there is no model.
     """
     usable = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    texts = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    ids = usable.select("doc_id", "lang").distinct()
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    # About twice the wanted number per language goes on to the exact choice, however many there are.
+    near = ids.join(F.broadcast(ids.groupBy("lang").agg(F.count("*").alias("_n"))), "lang").where(place * F.col("_n") <= 2 * limit + 20)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = near.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).select("doc_id", "lang")
+    texts = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang")
     drawn = map_texts(texts, _draw_windows, "windows ARRAY<BINARY>").select("lang", F.explode("windows").alias("w"))
     rows = drawn.toPandas().sort_values(["lang", "w"], ignore_index=True)
     if rows.empty:

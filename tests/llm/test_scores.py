@@ -86,6 +86,14 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.label_languages(odd_documents(spark), None).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    texts = [(k, prose(k, 30, "de" if k % 100 == 0 else "en"), "de" if k % 100 == 0 else "en") for k in range(4000)]
+    model = language.fit(spark.createDataFrame(texts, "doc_id BIGINT, text STRING, lang STRING"), F.lit(True), limit=60)
+    unseen = spark.createDataFrame([(k, prose(k, 30, "de" if k % 2 else "en")) for k in range(5000, 5100)], "doc_id BIGINT, text STRING")
+    rows = language.label_languages(unseen, model).collect()
+    assert sum(r.lang_pred == ("de" if r.doc_id % 2 else "en") for r in rows) >= 98
+
+
 @pytest.mark.parametrize("frequent", [3, 1 << 17])
 def test_language_model(spark, monkeypatch, frequent):
     monkeypatch.setattr(language_model, "HEAD_WORDS", frequent)
