@@ -6,12 +6,13 @@ Kinds and what confirms them:
 * ``ip`` - four numbers of at most 255;
 * ``card`` - 12 to 19 digits that pass the Luhn check;
 * ``phone`` - an international number of 9 to 15 digits;
-* ``iban`` - a bank account number whose remainder modulo 97 is 1;
+* ``iban`` - a bank account number of its country's length whose remainder modulo 97 is 1;
 * ``ssn`` - a 3-2-4 digit number. It has no checksum, so words such as "social
   security" must stand near it.
 
 Matches of a kind run from left to right and never overlap; one that fails its
-check is dropped and the search goes on behind it. The first four kinds are kept
+check is dropped and the search goes on behind it, for ``iban`` behind its first four
+characters, as the pattern also takes in capital words and numbers that follow. The first four kinds are kept
 whatever their score; the others need ``MIN_SCORE``.
 
 Only texts that can hold a span (an at sign, a plus sign or enough digits) are
@@ -52,6 +53,18 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9]){11,}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of a bank account number by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_SHORTEST_IBAN = min(_IBAN_LENGTHS.values())
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -66,6 +79,22 @@ def mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def _ibans(text: str):
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        length = _IBAN_LENGTHS.get(text[start : start + 2])
+        # Words behind the number may have been taken for a part of it.
+        while end > start:
+            size = end - start - text.count(" ", start, end)
+            if (size == length or length is None and size >= _SHORTEST_IBAN) and mod97(text[start:end]):
+                break
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        m = _IBAN.search(text, max(end, start + 4))
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -107,9 +136,8 @@ def _confirmed(text: str):
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m.group())) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        if mod97(m.group()):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _SSN.finditer(text):
         yield "ssn", m.start(), m.end()
 

@@ -20,6 +20,16 @@ def test_personal_data_spans():
     assert personal_data.find_spans("1" * 200_000 + "@" * 1000 + "a." * 50_000) == []
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Well-known example numbers, in sentences made up for the test.
+    austria, belgium = "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"
+    for number, text in [(austria, f"{austria} BIC: X"), (belgium, f"{belgium} EUR 20"), (belgium, f"{belgium} BANK SWIFT"), (belgium, f"AB12 CDEF GHIJ {belgium}")]:
+        assert [text[s["start"] : s["end"]] for s in personal_data.find_spans(text) if s["kind"] == "iban"] == [number]
+        assert number not in personal_data._redacted(text)
+    both = f"{belgium} {austria}"
+    assert [both[s["start"] : s["end"]] for s in personal_data.find_spans(both) if s["kind"] == "iban"] == [belgium, austria]
+
+
 def test_personal_data_tables(spark):
     rows = {r.doc_id: r for r in personal_data.personal_data_report(odd_documents(spark)).collect()}
     assert all(r.spans == "" and r.n_email == 0 for r in rows.values()) and len(rows) == len({r[0] for r in odd_rows()})
