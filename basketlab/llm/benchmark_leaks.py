@@ -1,7 +1,8 @@
 """Benchmark items that stand in documents, also with some words changed.
 
 An item leaks if a document holds it with at most a quarter of its words
-inserted, deleted or replaced. Words are lower-case runs of letters and digits.
+inserted, deleted or replaced. Words are lower-case runs of letters and digits; in
+scripts that put no spaces between words, such as Chinese or Thai, every character is one.
 
 Candidates come from an embedding that turns edit distance into Hamming distance:
 a pointer walks through the words of a window, writes down the word it stands on
@@ -11,6 +12,7 @@ same. A key samples a few steps of a walk; equal keys are joined in Spark. Windo
 start at an item's rarer words and have several lengths up to the item's; each is
 walked ``WALKS`` times with other bits, so that edits seldom spoil all keys. A
 window of a text counts if ``AGREEING`` of its walks match, which few unrelated ones do.
+Items with fewer than ``LEAST_WORDS`` words have a single key, of all their words.
 
 The exact edit distance between the item and the passage around the matches decides.
 """
@@ -22,11 +24,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.tables import saved
-from basketlab.llm.textbatch import ALNUM, Slice, constants, map_texts, mix, words_of
+from basketlab.llm.textbatch import ALNUM, Slice, constants, map_texts, mix, runs, words_of
 
 WINDOWS = (4, 8, 16)
 WALKS = 4
@@ -35,6 +37,8 @@ SAMPLED = 3
 EDITS = 0.25
 LEAST_WORDS = 4
 FILTER_BITS = 24
+#: Thai to Tibetan, Burmese, Khmer, kana, Chinese characters.
+_UNSPACED = r"[\x{0E00}-\x{0FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3000}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 _SEEDS = constants(WALKS, 51)
 _STEP = constants(64, 52)
 
@@ -67,6 +71,16 @@ def window_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ite
             yield n, mix(keys[n])
 
 
+def whole_keys(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Key of the ``length`` words from each position on, for items of just that many words."""
+    return mix(runs(hashes, length) + np.uint64(length))
+
+
+def _readable(text: str) -> Column:
+    """A text in lower case, with spaces around each character of a script without spaces."""
+    return F.regexp_replace(F.lower(text), _UNSPACED, " $0 ")
+
+
 @dataclass(frozen=True)
 class Filters:
     """Fixed-size tables that tell which words can start a window and which keys can belong to an item."""
@@ -74,6 +88,7 @@ class Filters:
     starts: np.ndarray
     keys: np.ndarray
     reach: int
+    short: tuple[int, ...]
 
     @staticmethod
     def cells(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,15 +110,16 @@ def _item_words(items: DataFrame) -> DataFrame:
         words = words_of(piece, ALNUM)
         return {"words": pa.ListArray.from_arrays(pa.array(words.first.astype(np.int32)), pa.array(words.hashes.view(np.int64)))}
 
-    texts = items.select("item_id", F.lower("text").alias("text")).distinct()
-    return map_texts(texts, work, "words ARRAY<BIGINT>").where(F.size("words") >= LEAST_WORDS)
+    texts = items.select("item_id", _readable("text").alias("text")).distinct()
+    return map_texts(texts, work, "words ARRAY<BIGINT>").where(F.size("words") > 0)
 
 
 def _item_keys(items: DataFrame) -> DataFrame:
     """(item_id, key, word) for the windows of each item; ``word`` is the window's first word.
 
     Windows start at words that at most one item in a hundred shares, or else at the
-    item's rarest ones: always at more words than may be edited.
+    item's rarest ones: always at more words than may be edited. The only window of an
+    item of ``LEAST_WORDS`` words starts at its first word.
     """
     total = items.count()
     places = items.select("item_id", "words", F.posexplode("words").alias("at", "word"))
@@ -113,7 +129,7 @@ def _item_keys(items: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("items", "at"))).alias("by_rarity"))
         .withColumn("fewest", F.ceil(F.size("words") * EDITS).cast("int") + 2)
         .select("item_id", "words", F.transform(
-            F.filter("by_rarity", lambda x, i: (x["items"] <= max(2, total // 100)) | (i < F.col("fewest"))), lambda x: x["at"]
+            F.filter("by_rarity", lambda x, i: (x["items"] <= max(2, total // 100)) | (i < F.col("fewest")) | ((x["at"] == 0) & (F.size("words") == LEAST_WORDS))), lambda x: x["at"]
         ).alias("starts"))
     )
 
@@ -121,6 +137,10 @@ def _item_keys(items: DataFrame) -> DataFrame:
         for batch in batches:
             for item, words, starts in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 hashes, at = np.array(words, np.int64).view(np.uint64), np.array(starts, np.int64)
+                if len(hashes) < LEAST_WORDS:
+                    key = whole_keys(hashes, len(hashes)).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array([item], pa.int64()), pa.array(key), pa.array(words[:1], pa.int64())], ["item_id", "key", "word"])
+                    continue
                 for n, keys in window_keys(hashes, at, np.full(len(at), len(hashes))):
                     fits = at + n <= len(hashes)
                     yield pa.RecordBatch.from_arrays(
@@ -131,7 +151,7 @@ def _item_keys(items: DataFrame) -> DataFrame:
     return chosen.mapInArrow(work, "item_id BIGINT, key BIGINT, word BIGINT").distinct()
 
 
-def _filters(keys: DataFrame, reach: int) -> Filters:
+def _filters(keys: DataFrame, reach: int, short: tuple[int, ...]) -> Filters:
     """Tables of fixed size, filled from the cells that items use."""
     tables = []
     for column, probes in (("word", 1), ("key", 2)):
@@ -141,7 +161,7 @@ def _filters(keys: DataFrame, reach: int) -> Filters:
         used = keys.select(F.explode(F.array(*[low, high][:probes])).alias("cell")).distinct().toArrow()
         table[used["cell"].to_numpy()] = True
         tables.append(table)
-    return Filters(tables[0], tables[1], reach)
+    return Filters(tables[0], tables[1], reach, short)
 
 
 def _passages(piece: Slice, filters: Filters) -> dict[str, object]:
@@ -153,6 +173,12 @@ def _passages(piece: Slice, filters: Filters) -> dict[str, object]:
     hits = [filters.has_key(key) for _, key in tried]
     agreeing = {n: sum(h.astype(np.int8) for (m, _), h in zip(tried, hits) if m == n) for n in WINDOWS}
     hits = [np.flatnonzero(h & (agreeing[n] >= AGREEING)) for (n, _), h in zip(tried, hits)]
+    for n in filters.short:
+        fits = np.flatnonzero(starts + n <= words.first[row + 1])
+        key = np.zeros(len(starts), np.uint64)
+        key[fits] = whole_keys(words.hashes, n)[starts[fits]]
+        tried.append((n, key))
+        hits.append(fits[filters.has_key(key[fits])])
     found = np.concatenate(hits)
     keys = np.concatenate([key[hit] for (_, key), hit in zip(tried, hits)]).view(np.int64)
     out: list[list[dict]] = [[] for _ in range(piece.rows)]
@@ -190,14 +216,15 @@ def best_place(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, item_words, first_word, end_word): each item found in each document, at its best place.
 
-    Items with fewer than ``LEAST_WORDS`` words are not looked for. NULL and empty
+    Items with fewer than ``LEAST_WORDS`` words must stand in a text unchanged. NULL and empty
     texts hold nothing. Rows of ``docs`` that share an id are taken together.
     """
     words = saved(_item_words(items.where("item_id is not null and text is not null")), "benchmark_words")
     longest = words.agg(F.max(F.size("words"))).first()[0]
     keys = saved(_item_keys(words), "benchmark_keys")
-    filters = _filters(keys, int((longest or 0) * (1 + EDITS)) + 1)
-    texts = docs.select("doc_id", F.lower("text").alias("text"))
+    short = words.select(F.size("words").alias("n")).where(F.col("n") < LEAST_WORDS).distinct().collect()
+    filters = _filters(keys, int((longest or 0) * (1 + EDITS)) + 1, tuple(sorted(r.n for r in short)))
+    texts = docs.select("doc_id", _readable("text").alias("text"))
     rows = map_texts(
         texts, lambda piece: _passages(piece, filters), "passages ARRAY<STRUCT<first_word: BIGINT, words: ARRAY<BIGINT>, keys: ARRAY<BIGINT>>>", slice_bytes=1 << 18
     )

@@ -77,6 +77,17 @@ def test_edited_texts_and_pairs(spark):
     assert fingerprints.edit_report(no_documents(spark)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # Questions made up for the test; the first ones share their first word, which is also their commonest.
+    items = [f"What is {word} learning" for word in ("machine", "deep", "active", "transfer")]
+    items += ["Define entropy", "Photosynthesis", "Name three primes", "水の沸点は何度ですか", "天空为什么是蓝色的", "ทำไมท้องฟ้าเป็นสีฟ้า", "水"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id BIGINT, text STRING")
+    texts = [f"{prose(k, 30)} {item}? {prose(50 + k, 30)}" for k, item in enumerate(items)] + ["前置き" + items[7] + "続き", "define the entropy", "name three"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).where("edits = 0").collect()}
+    assert found == {(k, k) for k in range(len(items))} | {(11, 7), (7, 10), (11, 10)}
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(k, prose(500 + k, 12 + 2 * k)) for k in range(20)] + [(3, prose(503, 18)), (50, None), (51, "too short"), (None, prose(9, 20))]
     benchmark = spark.createDataFrame(items, "item_id BIGINT, text STRING")
