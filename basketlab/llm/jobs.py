@@ -3,10 +3,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import benchmark_leaks, fingerprints, language, language_model, licenses, mixing, near_copies, personal_data, quality, toxicity
+from basketlab.llm import (
+    benchmark_leaks, fingerprints, language, language_model, licenses, mixing, near_copies, packing, personal_data, quality, toxicity, vector_codes,
+)
 from basketlab.llm.tables import documents, remainder, training_texts
 
 
@@ -76,3 +80,18 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items in documents, with the number of edited words and the place."""
     return benchmark_leaks.find_leaks(documents(spark, folder), documents(spark, folder, "benchmark"))
+
+
+def code_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of each vector of the table ``embeddings``, with its error."""
+    return vector_codes.code_report(documents(spark, folder, "embeddings"))
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Place of every document in training sequences of 1,024 tokens.
+
+    ``tokenizer`` is a tokenizer file, by default ``byte_bpe_50k.json`` in the folder
+    that the environment variable TOKENIZER_DIR names. Only the driver reads it.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return packing.pack(documents(spark, folder), file.read(), end_id)
