@@ -296,7 +296,7 @@ def gold_columns(question: Column, sql: Column, columns: Column, first_row: Colu
         missing = [F.when(~s.contains(t), F.array(F.lit(f"missing:{t}"))).otherwise(F.array().cast("array<string>"))
                    for t in tokens]
         pos = F.array_position(cols, F.lit(col))
-        raw = F.trim(F.try_element_at(row, F.when(pos > 0, pos).cast("int"))).try_cast("double")
+        raw = as_number(F.try_element_at(row, F.when(pos > 0, pos).cast("int")))
         v = F.when(raw < 2, raw * 100).otherwise(raw)
         value_check = F.when(
             (F.coalesce(rows_returned, F.lit(0)) > 0) & (pos > 0),

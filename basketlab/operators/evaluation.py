@@ -147,7 +147,13 @@ def report_round(c: Column, places: int) -> Column:
 
 
 def _rate(count: Column, total: Column) -> Column:
-    return report_round(F.lit(100.0) * count / total, 1)
+    """Percentage rounded to one place from the exact counts, ties to even; NULL without any runs."""
+    doubled, unit = 2000 * count + total, 2 * total
+    nearest = F.floor(doubled / unit)
+    # Whole-number division: the quotient of two counts could round up to the next whole number.
+    nearest = F.when(nearest * unit > doubled, nearest - 1).otherwise(nearest)
+    tie = (nearest * unit == doubled) & (nearest % 2 == 1)
+    return F.when(total > 0, (nearest - tie.cast("long")) / 10.0)
 
 
 def category_counts(scored: DataFrame) -> DataFrame:

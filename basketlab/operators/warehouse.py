@@ -32,6 +32,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlab.sources.store import TableStore
 from basketlab.sources.tables import RawTables, read_table
 
 ORDER_COLUMNS = (
@@ -129,6 +130,25 @@ class Warehouse:
         hf = holiday_features(read_table(spark, folder, "holiday_dates")) if with_holidays else None
         return cls.from_raw(RawTables.read(spark, folder), pe, hf)
 
+    @classmethod
+    def stored(cls, store: TableStore) -> "Warehouse":
+        """The warehouse as a load has written it; its rows are clean and are only joined."""
+        orders = store.read("orders")
+
+        def with_order(lines: str) -> DataFrame:
+            return store.read(lines).join(orders, "order_id").select(*LINE_COLUMNS, *[c for c in ORDER_COLUMNS if c != "order_id"])
+
+        committed = store.committed()
+        return cls(
+            departments=store.read("departments"),
+            aisles=store.read("aisles"),
+            products=store.read("products"),
+            orders=orders,
+            prior_of_kept_orders=with_order("order_products_prior"),
+            train_of_kept_orders=with_order("order_products_train"),
+            **{name: store.read(name) for name in ("product_enriched", "holiday_features") if name in committed},
+        )
+
     # -- derived views -------------------------------------------------
 
     @cached_property

@@ -110,6 +110,12 @@ def load_core_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return load_core(raw, TableStore(spark, run_dir(spark, "warehouse")))
 
 
+def core_store(spark: SparkSession, folder: str) -> TableStore:
+    """The stored warehouse of the present files of ``folder``, as ``resume_core_load`` fills it."""
+    version = input_version(RawTables.read(spark, folder))
+    return TableStore(spark, f"{stable_root(spark, 'warehouse', folder)}/{version}")
+
+
 def resume_core_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load (or finish loading) the warehouse for the present files of ``folder``.
 
@@ -117,9 +123,7 @@ def resume_core_load(spark: SparkSession, folder: str) -> DataFrame:
     are written, so the final tables equal one uninterrupted load. New or
     changed input files start a load of their own.
     """
-    raw = RawTables.read(spark, folder)
-    root = f"{stable_root(spark, 'warehouse', folder)}/{input_version(raw)}"
-    return load_core(raw, TableStore(spark, root))
+    return load_core(RawTables.read(spark, folder), core_store(spark, folder))
 
 
 def load_food_facts(spark: SparkSession, folder: str) -> DataFrame:

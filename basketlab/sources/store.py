@@ -80,11 +80,14 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(attempt)
         rows = self.spark.read.parquet(attempt).count()
-        self._commit(table, attempt, rows)
+        self._commit((table, attempt, rows))
         return rows
 
-    def _commit(self, table: str, attempt: str, rows: int) -> None:
-        marker = self.spark.createDataFrame(
-            [(table, attempt, rows, time.time(), time.monotonic_ns())], MARKER_SCHEMA
-        )
+    def publish(self, other: "TableStore") -> None:
+        """Make the current tables of ``other`` the current ones here, all at once and without copying them."""
+        self._commit(*[(table, path, rows) for table, (path, rows) in other.committed().items()])
+
+    def _commit(self, *tables: tuple[str, str, int]) -> None:
+        now = (time.time(), time.monotonic_ns())
+        marker = self.spark.createDataFrame([(*table, *now) for table in tables], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("append").json(f"{self.root}/{_MARKERS}")

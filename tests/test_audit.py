@@ -108,6 +108,20 @@ def test_gold_rule_first_match(spark):
     assert out[3] == ("top_products", False, ["bad_value"])
 
 
+def test_gold_value_must_be_a_plain_number(spark):
+    sql = "SELECT COUNT(*), reordered FROM x"
+    df = runs(spark, [(k, "Reorder share?", sql, ["reorder_rate_pct"], [v], None) for k, v in enumerate(["45", "45d", None, "NaN"])])
+    assert {k: list(v) for k, v in by_id(audit.check_gold_kpis(df), "issues").items()} == {
+        0: [], 1: ["bad_value"], 2: ["bad_value"], 3: ["bad_value"]}
+
+
+def test_rates_round_exact_ties_to_even(spark):
+    counts = [(7, 2000), (5, 2000), (15, 2000), (1, 3), (2, 3), (0, 9), (9, 9), (3, 0)]
+    df = spark.createDataFrame(counts, "n BIGINT, total BIGINT").coalesce(1)
+    rates = [r[0] for r in df.select(evaluation._rate(df.n, df.total)).collect()]
+    assert rates == [0.4, 0.2, 0.8, 33.3, 66.7, 0.0, 100.0, None]
+
+
 def test_score_answer_partial_column_is_unchecked(spark):
     log = runs(spark, [(1, "q", "SELECT 1 FROM orders", ["order_day"], ["Sunday"], None)])
     cases = spark.createDataFrame(
