@@ -1,21 +1,21 @@
-"""Language-model scores by deleted interpolation of letter n-grams.
-
-A text is read as its lower-case words with single spaces between them. The
-chance of each byte is a mixture of maximum-likelihood estimates from histories
-of zero to ``HISTORY`` bytes, which reach across words. The mixture weights
-depend on how often the two longest histories were seen (in buckets of powers of
-two). They are learned by expectation-maximisation on a twentieth of the documents,
-with the counts of all others; the final counts hold both.
-
-n-grams are counted exactly, in a Spark table keyed by the n-gram, which grows with
-the texts. A byte and its longest history are one n-gram, so the chance of a byte
-depends on its n-gram alone. Texts are joined with these chances in blocks of about
-``BLOCK_BYTES``: a block asks for each of its n-grams once, however often it occurs.
-
-As a yardstick every text also gets its log probability by plain word frequency, from
-exact counts of all words. The most frequent ``HEAD_WORDS`` words, which make up
-most of a text, are looked up inside the tasks that read the texts; all other
-words are joined with the table of counts, so nothing is left out.
+"""Language-model scores by deleted interpolation of word and letter frequencies.
+
+A text is a sequence of lower-case words and an end. The chance of a word mixes how
+often it occurs with the chance of its spelling, so unknown words get sensible chances
+too. A spelling is scored letter by letter: each byte's chance mixes its maximum-likelihood
+estimates after the last zero to ``HISTORY`` bytes of the word. The weights of that mixture
+depend on how often the two longest histories were seen (in buckets of powers of two). All
+weights are learned by expectation-maximisation on a twentieth of the documents, with the
+counts of all others; the final counts hold both.
+
+Every distinct word is counted and scored once, in a Spark table that grows with the texts;
+texts only look their words up. n-grams are counted over that table. An n-gram's estimates
+follow from those of the n-gram without its first byte, so each step joins at most 256
+n-grams to one, and no frequent letter pair gathers in a single task.
+
+The most frequent ``HEAD_WORDS`` words, which make up most of a text, are looked up inside
+the tasks that read the texts; all others are joined with the table of words, so nothing is
+left out. As a yardstick every text also gets its log probability by plain word frequency.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,147 +33,113 @@ from basketlab.llm.textbatch import LOWER, SPACED, Slice, constants, slices, wor
 HISTORY = 5
 HEAD_WORDS = 1 << 17
 HELD_OUT_SHARE = 20
-BLOCK_BYTES = 1 << 26
 ROUNDS = 20
 _LEVELS = 16
 _BUCKETS = _LEVELS * _LEVELS
 # No UTF-8 text holds the byte of the pad, and no word holds a space or a line end.
-_PAD, _SPACE, _STOP = 255, 32, 10
+_PAD, _SPACE, _STOP = 255, 32, "\n"
 _END = int(constants(1, 41).view(np.int64)[0])
 
 
-def _line(piece: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts of a slice as one line of bytes, which of them count, and where each text begins.
+def _spelled(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given spans of a UTF-8 text as an Arrow column."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    letters = text[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)).cast(pa.string())
 
-    Every text is preceded by ``HISTORY`` pads, of which the last one counts as a history only.
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of some texts, and how often they occur in texts of role 1 and of role 2."""
+    names = ["word", "letters", "counted", "held_out"]
+    for batch in batches:
+        roles = batch.column(0).to_numpy()
+        for piece in slices(batch.column(1), 1 << 21, 1 << 16):
+            found = words_of(piece, SPACED)
+            own = roles[piece.first_row : piece.first_row + piece.rows]
+            role = np.repeat(own, found.counts)
+            coded = pa.array(found.hashes.view(np.int64)).dictionary_encode()
+            at, word = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+            place = np.zeros(len(word), np.int64)
+            place[at] = np.arange(len(at))
+            text = np.frombuffer(piece.data.tobytes().translate(LOWER), np.uint8)
+            counts = [np.bincount(at[role == r], minlength=len(word)) for r in (1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(word), _spelled(text, found.starts[place], found.ends[place]), *map(pa.array, counts)], names)
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (_END, _STOP, np.sum(own == 1), np.sum(own == 2))], names)
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, letters, counted, held_out) of every distinct word of (role, text), told apart by a 64-bit hash.
+
+    Texts of role 1 count, those of role 2 are held out, and all others only show which
+    words must be scored. The end of a text is a word too.
+    """
+    schema = "word BIGINT, letters STRING, counted BIGINT, held_out BIGINT"
+    return texts.select("role", "text").mapInArrow(_distinct_words, schema).groupBy("word", "letters").agg(
+        F.sum("counted").alias("counted"), F.sum("held_out").alias("held_out")
+    )
+
+
+def _grams(piece: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Row and n-gram of each byte of some words and of the space behind each word.
+
+    An n-gram is a byte and the ``HISTORY`` bytes before it as one number, the byte itself lowest.
     """
-    words = words_of(piece, SPACED)
-    data = piece.data.tobytes()
-    inside = np.frombuffer(data.translate(SPACED), np.bool_)
-    spaces = np.cumsum(words.ends - words.starts + 1)
-    text = np.arange(piece.rows)
-    begins = np.concatenate([[0], spaces])[words.first] + np.arange(piece.rows + 1) * (HISTORY + 1)
-    line = np.full(begins[-1], _PAD, np.uint8)
-    letter = np.ones(len(line), np.bool_)
-    row = np.repeat(text, words.counts)
-    gaps = spaces - 1 + (row + 1) * HISTORY + row
-    line[gaps] = _SPACE
-    letter[gaps] = False
-    line[begins[1:] - 1] = _STOP
-    letter[begins[1:] - 1] = False
-    counts = np.ones(len(line), np.bool_)
-    for k in range(HISTORY):
-        letter[begins[:-1] + k] = False
-        counts[begins[:-1] + k] = False
-    line[letter] = np.frombuffer(data.translate(LOWER), np.uint8)[inside]
-    return line, counts, begins
-
-
-def _grams(line: np.ndarray) -> np.ndarray:
-    """Each byte and the ``HISTORY`` bytes before it as one number, the byte itself lowest."""
-    value = line.astype(np.int64)
-    grams = value.copy()
+    sizes = np.diff(piece.offsets)
+    begins = piece.offsets[:-1] + np.arange(piece.rows) * (HISTORY + 1)
+    line = np.full(len(piece.data) + piece.rows * (HISTORY + 1), _PAD, np.int64)
+    line[np.repeat(begins + HISTORY - piece.offsets[:-1], sizes) + np.arange(len(piece.data))] = piece.data
+    line[begins + HISTORY + sizes] = _SPACE
+    grams = line.copy()
     for k in range(1, HISTORY + 1):
-        grams[k:] |= value[:-k] << 8 * k
-    return grams
+        grams[k:] |= line[:-k] << 8 * k
+    row = np.repeat(np.arange(piece.rows), sizes + 1)
+    return row, grams[line != _PAD]
 
 
-def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number neighbouring rows by blocks of about ``BLOCK_BYTES`` of text."""
-    block, size = TaskContext.get().partitionId() << 32, 0
+def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in slices(batch.column(batch.schema.get_field_index("text")), min(BLOCK_BYTES, 1 << 20)):
-            if size and size + len(piece.data) > BLOCK_BYTES:
-                block, size = block + 1, 0
-            size += len(piece.data)
-            part = batch.slice(piece.first_row, piece.rows)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(piece.rows, block))], [*part.schema.names, "block"])
-
-
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys and the sum of each."""
-    order = np.argsort(keys)
-    keys, n = keys[order], n[order]
-    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[begins], np.add.reduceat(n, begins) if len(begins) else n
-
-
-def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams, and how often they occur in texts to count and in held-out ones."""
-
-    def rows(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        keys, n = _summed(*map(np.concatenate, zip(*parts)))
-        grams, role = keys >> 2, keys & 3
-        begins = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-        columns = [np.full(len(begins), block), grams[begins], *[np.add.reduceat(np.where(role == r, n, 0), begins) for r in (1, 2)]]
-        for at in range(0, len(begins), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + (1 << 16)]) for c in columns], ["block", "gram", "counted", "held_out"])
-
-    current, parts = None, []
-    for batch in batches:
-        blocks, roles = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        for piece in slices(batch.column(2), 1 << 20):
-            line, counts, begins = _line(piece)
-            own = slice(piece.first_row, piece.first_row + piece.rows)
-            keys = _grams(line) << 2 | np.repeat(roles[own].astype(np.int64), np.diff(begins))
-            first = np.flatnonzero(np.diff(blocks[own], prepend=-1))
-            for low, high in zip(first, [*first[1:], piece.rows]):
-                block = blocks[own][low]
-                if block != current:
-                    if parts:
-                        yield from rows(current, parts)
-                    current, parts = block, []
-                part = slice(begins[low], begins[high])
-                found = pc.value_counts(pa.array(keys[part][counts[part]]))
-                parts.append((found.field("values").to_numpy(), found.field("counts").to_numpy()))
-                if sum(len(k) for k, _ in parts[1:]) > 1 << 22:
-                    parts = [_summed(*map(np.concatenate, zip(*parts)))]
-    if parts:
-        yield from rows(current, parts)
-
-
-def _estimates(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """A row per n-gram: its last byte's estimates from histories of 0, 1, ... bytes, then how often the two longest were seen.
-
-    ``grams`` are distinct and hold all n-grams with the same two bytes before the last.
-    ``pairs`` counts each byte after each other one in all texts.
+        columns = [batch.column(k).to_numpy() for k in (1, 2)]
+        for piece in slices(batch.column(0), 1 << 20, 1 << 16):
+            row, grams = _grams(piece)
+            coded = pa.array(grams).dictionary_encode()
+            at = coded.indices.to_numpy()
+            counts = [np.bincount(at, c[piece.first_row :][row]).astype(np.int64) for c in columns]
+            yield pa.RecordBatch.from_arrays([coded.dictionary, *map(pa.array, counts)], ["gram", "counted", "held_out"])
+
+
+def gram_counts(words: DataFrame) -> DataFrame:
+    """(gram, counted, held_out): how often each n-gram occurs in all words."""
+    return words.select("letters", "counted", "held_out").mapInArrow(_word_grams, "gram BIGINT, counted BIGINT, held_out BIGINT").groupBy("gram").agg(
+        F.sum("counted").alias("counted"), F.sum("held_out").alias("held_out")
+    )
+
+
+def estimates(grams: DataFrame, n: Column, asked: Column) -> DataFrame:
+    """(gram, held_out, estimates) of the n-grams where ``asked`` holds, with ``n`` as their counts.
+
+    The list holds the last byte's estimates after 0, 1, ... bytes of history, then how
+    often the two longest histories were seen.
     """
-    last, before = grams & 255, grams >> 8 & 255
-    single, total = pairs.sum(axis=0), pairs.sum(axis=1)
-    out = [single[last] / max(single.sum(), 1), pairs[before, last] / np.maximum(total[before], 1)]
-    seen = []
-    for length in range(3, HISTORY + 2):
-        ending = grams & ((1 << 8 * length) - 1)
-        found = []
-        for key in (ending, ending >> 8):
-            _, at = np.unique(key, return_inverse=True)
-            found.append(np.bincount(at, counts)[at])
-        out.append(found[0] / np.maximum(found[1], 1))
-        seen.append(found[1])
-    return np.stack([*out, *seen[-2:]], axis=1)
-
-
-def _by_history(asked: DataFrame, work, schema: str) -> DataFrame:
-    """Apply ``work`` to (block, gram, counted, held_out) arrays that hold all rows of some histories, told apart by two bytes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[list[np.ndarray]] = []
-        size = 0
-        for batch in batches:
-            columns = [c.to_numpy() for c in batch.columns]
-            kept.append(columns)
-            size += batch.num_rows
-            near = columns[1] >> 8 & 0xFFFF
-            cut = int(np.searchsorted(near, near[-1])) if len(near) else 0
-            if size > 1 << 19 and cut:
-                kept[-1] = [c[:cut] for c in columns]
-                yield from work(*map(np.concatenate, zip(*kept)))
-                kept, size = [[c[cut:] for c in columns]], len(near) - cut
-        if size:
-            yield from work(*map(np.concatenate, zip(*kept)))
-
-    near = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
-    return asked.repartition(near).sortWithinPartitions(near).mapInArrow(run, schema)
+    known = None
+    for history in range(HISTORY + 1):
+        own = F.col("gram").bitwiseAND((1 << 8 * (history + 1)) - 1)
+        level = grams.groupBy(own.alias("gram")).agg(
+            F.sum(n).alias("n"), F.sum("held_out").alias("held_out"), F.max(asked).alias("asked"),
+        )
+        # A history is followed by at most 256 different bytes.
+        level = level.groupBy(F.shiftright("gram", 8).alias("before")).agg(
+            F.sum("n").alias("seen"), F.collect_list(F.struct("gram", "n", "held_out", "asked")).alias("bytes")
+        ).select("seen", F.inline("bytes")).where("asked").select(
+            "gram", "held_out", F.col("seen").cast("double").alias("seen"), (F.col("n") / F.greatest("seen", F.lit(1))).alias("chance"),
+        )
+        if known is None:
+            known = level.select("gram", "held_out", F.array("chance").alias("chances"), F.lit(0.0).alias("shorter"), "seen")
+            continue
+        shorter = known.select(F.col("gram").alias("ending"), "chances", F.col("seen").alias("shorter"))
+        known = level.join(shorter, F.col("gram").bitwiseAND((1 << 8 * history) - 1) == F.col("ending")).select(
+            "gram", "held_out", F.concat("chances", F.array("chance")).alias("chances"), "shorter", "seen",
+        )
+    return known.select("gram", "held_out", F.concat("chances", F.array("shorter", "seen")).alias("estimates"))
 
 
 def _mixed(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +149,10 @@ def _mixed(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     return bucket, np.concatenate([values[:, :-2].T, np.full((1, len(values)), 1 / 256)]) * weights[:, bucket]
 
 
+def _rows_of(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, HISTORY + 3)
+
+
 def mixture_weights(evidence: DataFrame) -> np.ndarray:
     """Weight of each history length in each bucket, from (held_out, estimates) of all held-out n-grams.
 
@@ -195,12 +163,13 @@ def mixture_weights(evidence: DataFrame) -> np.ndarray:
     def expected(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(weights.shape)
         for batch in batches:
-            bucket, share = _mixed(batch.column(1).flatten().to_numpy().reshape(-1, HISTORY + 3), weights)
+            bucket, share = _mixed(_rows_of(batch.column(1)), weights)
             share *= batch.column(0).to_numpy() / share.sum(axis=0)
             sums += np.stack([np.bincount(bucket, s, minlength=_BUCKETS) for s in share])
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums.ravel()[used])], ["cell", "n"])
 
+    evidence = evidence.select("held_out", "estimates")
     for _ in range(ROUNDS):
         now = weights
         shares = evidence.mapInArrow(lambda batches: expected(batches, now), "cell BIGINT, n DOUBLE").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -211,52 +180,53 @@ def mixture_weights(evidence: DataFrame) -> np.ndarray:
     return weights
 
 
-def letter_chances(asked: DataFrame) -> DataFrame:
-    """(block, gram, chance): log10 probability of the last byte of each block's n-grams after the other bytes."""
-    found = asked.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("counted").alias("n"), F.sum("held_out").alias("m")).toArrow()
-    learning, held_out = np.zeros(1 << 16), np.zeros(1 << 16)
-    learning[found["pair"].to_numpy()], held_out[found["pair"].to_numpy()] = found["n"].to_numpy(), found["m"].to_numpy()
-    learning, final = learning.reshape(256, 256), (learning + held_out).reshape(256, 256)
-
-    def held_out_runs(block, gram, counted, held_out) -> Iterator[pa.RecordBatch]:
-        grams, at = np.unique(gram, return_inverse=True)
-        n = np.bincount(at, held_out)
-        values = _estimates(grams, np.bincount(at, counted), learning)[n > 0]
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
-        yield pa.RecordBatch.from_arrays([pa.array(n[n > 0].astype(np.int64)), lists], ["held_out", "estimates"])
-
-    weights = mixture_weights(saved(_by_history(asked.where("counted + held_out > 0"), held_out_runs, "held_out BIGINT, estimates ARRAY<DOUBLE>"), "held_out_runs"))
-
-    def chances(block, gram, counted, held_out) -> Iterator[pa.RecordBatch]:
-        grams, at = np.unique(gram, return_inverse=True)
-        _, parts = _mixed(_estimates(grams, np.bincount(at, counted + held_out), final), weights)
-        chance = np.minimum(np.log10(parts.sum(axis=0)), 0).astype(np.float32)[at]
-        for low in range(0, len(gram), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(c[low : low + (1 << 16)]) for c in (block, gram, chance)], ["block", "gram", "chance"])
+def spelling_scores(words: DataFrame, runs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add ``spelling``, the log10 chance of a word's letters, from the estimates of its n-grams."""
 
-    return _by_history(asked, chances, "block BIGINT, gram BIGINT, chance FLOAT")
-
-
-def _letter_scores(piece: Slice, grams: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """log10 probability of each text, from the sorted n-grams of its block."""
-    line, counts, begins = _line(piece)
-    coded = pa.array(_grams(line)[counts]).dictionary_encode()
-    chance = chances[np.searchsorted(grams, coded.dictionary.to_numpy())]
-    sums = np.concatenate([[0.0], np.cumsum(chance[coded.indices.to_numpy()], dtype=np.float64)])
-    first = np.concatenate([[0], np.cumsum(counts)])[begins]
-    return np.minimum(sums[first[1:]] - sums[first[:-1]], 0)
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, parts = _mixed(_rows_of(batch.column(1)), weights)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.minimum(np.log10(parts.sum(axis=0)), 0))], ["gram", "chance"])
 
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch.column(1), 1 << 20, 1 << 16):
+                row, grams = _grams(piece)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first_row, piece.rows).take(pa.array(row)), pa.array(grams)], ["word", "gram"])
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in slices(batch.column(0), 1 << 21, 1 << 16):
-            word, n = np.unique(words_of(piece, SPACED).hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(word.view(np.int64), _END)), pa.array(np.append(n, piece.rows))], ["word", "n"])
+    letters = words.select("word", "letters").mapInArrow(positions, "word BIGINT, gram BIGINT")
+    known = runs.select("gram", "estimates").mapInArrow(chances, "gram BIGINT, chance DOUBLE")
+    spelling = letters.join(known, "gram").groupBy("word").agg(F.sum("chance").alias("spelling"))
+    return words.select("word", "counted", "held_out").join(spelling, "word")
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n): how often each word occurs, by its 64-bit hash; the end of a text is a word too."""
-    return texts.select("text").mapInArrow(_distinct_words, "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
+def word_weight(held_out: DataFrame, total: int) -> float:
+    """Weight of a word's own frequency against its spelling, from (held_out, counted, spelling) of all held-out words."""
+    weight = 0.5
+    for _ in range(ROUNDS):
+        whole = F.col("counted") * (weight / max(total, 1))
+        share = whole / (whole + F.greatest(F.pow(F.lit(10.0), "spelling"), F.lit(1e-300)) * (1 - weight))
+        found, n = held_out.agg(F.sum(share * F.col("held_out")), F.sum("held_out")).first()
+        weight = ((found or 0) + 0.5) / ((n or 0) + 1)
+    return weight
+
+
+def score_words(words: DataFrame) -> tuple[DataFrame, int, int]:
+    """(word, n, score) of every word of a table like that of ``word_counts``, all counted words, and the distinct ones."""
+    both = F.col("counted") + F.col("held_out")
+    counted, total, distinct = words.agg(
+        F.coalesce(F.sum("counted"), F.lit(0)), F.coalesce(F.sum(both), F.lit(0)), F.count_if(both > 0)
+    ).first()
+    grams = saved(gram_counts(words), "letter_runs")
+    evidence = saved(estimates(grams, F.col("counted"), F.col("held_out") > 0), "held_out_runs")
+    weights = mixture_weights(evidence)
+    held_out = saved(spelling_scores(words.where("held_out > 0"), evidence, weights), "held_out_words")
+    weight = word_weight(held_out, counted)
+    spelled = spelling_scores(words, estimates(grams, both, F.lit(True)), weights)
+    # Of a very long word's chance only the logarithm can be written down.
+    rare = F.col("spelling") + float(np.log10(1 - weight))
+    chance = F.when(both > 0, F.log10(both * (weight / max(total, 1)) + F.pow(F.lit(10.0), rare))).otherwise(rare)
+    return saved(spelled.select("word", both.alias("n"), F.least(chance, F.lit(0.0)).alias("score")), "word_scores"), total, distinct
 
 
 def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
@@ -267,51 +237,40 @@ def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
     """
     apart = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(43)), F.lit(HELD_OUT_SHARE)) == 0, F.lit(False))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    # Role 0: only scored; 1: counted; 2: held out until the mixture weights are learned.
-    numbered = docs.select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("_row"),
-        F.when(allowed, F.when(apart, 2).otherwise(1)).otherwise(0).alias("role"),
-    )
-    texts = saved(numbered.mapInArrow(_into_blocks, f"doc_id {id_type}, text STRING, _row BIGINT, role INT, block BIGINT"), "text_blocks")
-    words = saved(word_counts(texts.where("role > 0")), "word_counts")
-    tokens, distinct_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    asked = saved(texts.select("block", "role", "text").mapInArrow(_block_grams, "block BIGINT, gram BIGINT, counted BIGINT, held_out BIGINT"), "block_runs")
-    letters = letter_chances(asked)
+    text = F.coalesce("text", F.lit("")).alias("text")
+    role = F.when(allowed, F.when(apart, 2).otherwise(1)).otherwise(0).alias("role")
+    words, tokens, distinct_words = score_words(saved(word_counts(docs.select(role, text)), "word_counts"))
     below = float(np.log10(max(tokens + 0.5 * (distinct_words + 1), 0.5)))
     head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
     order = np.argsort(head["word"].to_numpy())
     # The last entry stands for words that are not among the most frequent ones.
     frequent = np.append(head["word"].to_numpy()[order], np.iinfo(np.int64).max)
-    base = np.append(np.log10(head["n"].to_numpy()[order] + 0.5) - below, 0.0)
-
-    def work(piece: Slice, grams: np.ndarray, chances: np.ndarray) -> list[object]:
-        found = words_of(piece, SPACED)
-        # Each text's words, then its end.
-        token = np.insert(found.hashes.view(np.int64), found.first[1:], _END)
-        first = found.first + np.arange(piece.rows + 1)
-        at = np.searchsorted(frequent, token)
-        known = frequent[at] == token
-        row = np.repeat(np.arange(piece.rows), np.diff(first))
-        rest = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
-        return [
-            np.diff(first), np.bincount(row[known], minlength=piece.rows), np.bincount(row[known], base[at[known]], minlength=piece.rows),
-            _letter_scores(piece, grams, chances), pa.ListArray.from_arrays(pa.array(rest), pa.array(token[~known])),
-        ]
-
-    own = ("doc_id", "n_tokens", "n_frequent", "frequent_score", "score")
-
-    def score_block(block: pa.Table, letters: pa.Table) -> pa.Table:
-        order = np.argsort(letters["gram"].to_numpy())
-        grams, chance = letters["gram"].to_numpy()[order], letters["chance"].to_numpy()[order]
-        parts = []
-        for batch in block.to_batches():
-            for piece in slices(batch.column(2), 1 << 18):
-                ids = [batch.column(k).slice(piece.first_row, piece.rows) for k in range(2)]
-                parts.append(pa.RecordBatch.from_arrays(ids + [v if isinstance(v, pa.Array) else pa.array(v) for v in work(piece, grams, chance)], ["_row", *own, "rest"]))
-        return pa.Table.from_batches(parts)
+    count = np.append(head["n"].to_numpy()[order], 0)
+    base = np.log10(count + 0.5) - below
+    score = np.append(head["score"].to_numpy()[order], 0.0)
+
+    own = ("doc_id", "n_tokens", "n_frequent", "frequent_base", "frequent_score")
 
-    rows = texts.select("_row", "doc_id", "text", "block").groupBy("block").cogroup(letters.groupBy("block")).applyInArrow(
-        score_block, f"_row BIGINT, doc_id {id_type}, n_tokens BIGINT, n_frequent BIGINT, frequent_score DOUBLE, score DOUBLE, rest ARRAY<BIGINT>"
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch.column(2), 1 << 18):
+                found = words_of(piece, SPACED)
+                # Each text's words, then its end.
+                token = np.insert(found.hashes.view(np.int64), found.first[1:], _END)
+                first = found.first + np.arange(piece.rows + 1)
+                at = np.searchsorted(frequent, token)
+                known = frequent[at] == token
+                row, at = np.repeat(np.arange(piece.rows), np.diff(first))[known], at[known]
+                rest = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
+                sums = [np.bincount(row, v[at], minlength=piece.rows) for v in (count > 0, base, score)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(k).slice(piece.first_row, piece.rows) for k in range(2)]
+                    + [pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+                    + [pa.ListArray.from_arrays(pa.array(rest), pa.array(token[~known]))], ["_row", *own, "rest"],
+                )
+
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", text).mapInArrow(
+        look_up, f"_row BIGINT, doc_id {id_type}, n_tokens BIGINT, n_frequent BIGINT, frequent_base DOUBLE, frequent_score DOUBLE, rest ARRAY<BIGINT>"
     ).select("_row", *own, F.posexplode_outer("rest").alias("_at", "word"))
     # A text's own figures stay on its first line only. A text without rare words has one line with a word of its own.
     first_line = F.coalesce(F.col("_at"), F.lit(0)) == 0
@@ -322,7 +281,7 @@ def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
     rare = lambda value: F.coalesce(F.sum(F.when(F.col("_rare"), value)), F.lit(0))
     return lines.join(words, "word", "left").groupBy("_row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_frequent") + rare(F.col("n").isNotNull().cast("long"))).alias("n_known"),
-        (F.max("frequent_score") + rare(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - below)).alias("base_score"),
-        F.max("score").alias("score"),
+        (F.max("n_frequent") + rare((F.col("n") > 0).cast("long"))).alias("n_known"),
+        (F.max("frequent_base") + rare(F.log10(F.col("n") + 0.5) - below)).alias("base_score"),
+        (F.max("frequent_score") + rare(F.col("score"))).alias("score"),
     ).withColumn("train_tokens", F.lit(int(tokens))).drop("_row")

@@ -115,25 +115,33 @@ def test_language_model(spark, monkeypatch, frequent):
 
 
 def test_letter_counts_and_weights_use_every_text(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 14)
     rows = [(k, prose(k, 30)) for k in range(700)]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
     seen = []
-    learn = language_model.mixture_weights
-    monkeypatch.setattr(language_model, "mixture_weights", lambda evidence: seen.extend([evidence, learn(evidence)]) or seen[1])
+    for name in ("mixture_weights", "word_weight"):
+        learn = getattr(language_model, name)
+        monkeypatch.setattr(language_model, name, lambda evidence, *rest, learn=learn: seen.extend([evidence, learn(evidence, *rest)]) or seen[-1])
     scored = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 600).collect()}
+    runs_held_out, weights, words_held_out, weight = seen
     apart = {r.doc_id for r in docs.where(F.pmod(F.xxhash64("doc_id", F.lit(43)), F.lit(language_model.HELD_OUT_SHARE)) == 0).collect()}
-    runs = {k: [(b"\xff" * 5 + text.lower().encode() + b" \n")[i : i + 6] for i in range(len(text.encode()) + 2)] for k, text in rows}
-    assert seen[0].agg(F.sum("held_out")).first()[0] == sum(len(runs[k]) for k in apart if k < 600) > 0
+    words = {k: [*text.lower().split(), "\n"] for k, text in rows}
+    runs = lambda word: [(b"\xff" * 5 + word.encode() + b" ")[i : i + 6] for i in range(len(word.encode()) + 1)]
+    held_out = [w for k in apart if k < 600 for w in words[k]]
+    assert words_held_out.agg(F.sum("held_out")).first()[0] == len(held_out) > 0
+    assert runs_held_out.agg(F.sum("held_out")).first()[0] == sum(len(runs(w)) for w in held_out)
+    frequency = Counter(w for k in range(600) for w in words[k])
     counts, followed = Counter(), Counter()
-    for k in range(600):
-        for run in runs[k]:
-            counts.update(run[i:] for i in range(6))
-            followed.update(run[i:5] for i in range(6))
+    for word, n in frequency.items():
+        for run in runs(word):
+            counts.update({run[i:]: n for i in range(6)})
+            followed.update({run[i:5]: n for i in range(6)})
     for k in (0, 300, 650, 699):
-        chance = 0
-        for run in runs[k]:
-            estimates = [counts[run[i:]] / max(followed[run[i:5]], 1) for i in range(5, -1, -1)] + [1 / 256]
-            bucket = min(int(math.log2(followed[run[:5]] + 1)), 15) * 16 + min(int(math.log2(followed[run[1:5]] + 1)), 15)
-            chance += math.log10(sum(w * e for w, e in zip(seen[1][:, bucket], estimates)))
-        assert math.isclose(scored[k], chance, rel_tol=1e-6)
+        total = 0
+        for word in words[k]:
+            spelling = 1
+            for run in runs(word):
+                estimates = [counts[run[i:]] / max(followed[run[i:5]], 1) for i in range(5, -1, -1)] + [1 / 256]
+                bucket = min(int(math.log2(followed[run[:5]] + 1)), 15) * 16 + min(int(math.log2(followed[run[1:5]] + 1)), 15)
+                spelling *= sum(w * e for w, e in zip(weights[:, bucket], estimates))
+            total += math.log10(weight * frequency[word] / frequency.total() + (1 - weight) * spelling)
+        assert math.isclose(scored[k], total, rel_tol=1e-6)
