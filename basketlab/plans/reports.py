@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlab.operators import kpis, patterns, profiles, questions, views
+from basketlab.operators import histories, kpis, patterns, profiles, questions, views
 from basketlab.operators.warehouse import Warehouse
 from basketlab.sources.tables import read_table
 
@@ -273,3 +273,20 @@ def adhoc_sql(spark: SparkSession, folder: str, statement: str = ADHOC_EXAMPLE)
     from basketlab.operators import adhoc
 
     return adhoc.adhoc_sql(_wh(spark, folder, with_nutrition=True, with_holidays=True), statement, max_rows=500)
+
+
+# User histories and key skew
+def audit_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.audit_order_history(*[read_table(spark, folder, t) for t in ("shop_orders", "order_products_prior", "order_products_train")])
+
+
+def churn_by_order_number(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.churn_by_order_number(_wh(spark, folder))
+
+
+def allergen_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.allergen_exposure(_wh(spark, folder, with_nutrition=True))
+
+
+def basket_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.basket_skew_report(_wh(spark, folder))
