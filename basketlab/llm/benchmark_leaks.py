@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm.tables import saved
+from basketlab.llm.tables import any_columns, saved
 from basketlab.llm.textbatch import ALNUM, Slice, constants, map_texts, mix, runs, words_of
 
 WINDOWS = (4, 8, 16)
@@ -253,7 +253,14 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.edits", "best.item_words", "best.first_word", "best.end_word")
 
 
+@any_columns
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaks = saved(find_leaks(docs, items), "benchmark_leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, with all their columns.
+
+    Each row is judged by its own text, whatever its id; ids may be NULL or repeated.
+    Rows with NULL or empty texts stay.
+    """
+    own_text = F.xxhash64("text")
+    leaks = saved(find_leaks(docs.select(own_text.alias("doc_id"), "text"), items), "benchmark_leaks")
+    gone = leaks.select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(gone, own_text == F.col("_leak"), "left_anti")

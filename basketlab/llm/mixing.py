@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.llm.tables import saved
+from basketlab.llm.tables import any_columns, saved
 
 CELL_ROWS = 2000
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -88,6 +88,7 @@ def with_copies(rows: DataFrame, share: float = 1.5, most_repeats: float = 2.0,
     )
 
 
+@any_columns
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``with_copies`` says, with all its columns.
 

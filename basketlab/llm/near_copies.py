@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.llm.links import confirmed_links, groups, shingle_sets
-from basketlab.llm.tables import saved
+from basketlab.llm.tables import any_columns, saved
 from basketlab.llm.textbatch import Slice, constants, map_texts
 
 BAND = 5
@@ -156,6 +156,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+@any_columns
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: one document of each group stays, with all its columns."""
     found = saved(find_near_copies(docs), "near_copies")

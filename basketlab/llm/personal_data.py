@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.llm.tables import any_columns
 from basketlab.llm.textbatch import Slice, map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -215,6 +216,7 @@ def _redact_slice(piece: Slice) -> dict[str, object]:
     return {"_clean": [_redacted(data[at[i] : at[i + 1]].decode("utf-8", "replace")) for i in range(piece.rows)]}
 
 
+@any_columns
 def redact(docs: DataFrame) -> DataFrame:
     """The same rows and columns with every span replaced by its kind, such as ``[EMAIL]``.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def any_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function that returns rows of its first table with the same columns take columns of any name.
+
+    Columns that operators read keep their names. All others get plain names while the
+    function runs, so none clashes with its own columns or needs quoting.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *rest, **options) -> DataFrame:
+        plain = [c if c in ("doc_id", "text", "source", "n_chars") else f"column_{i}" for i, c in enumerate(docs.columns)]
+        return operator(docs.toDF(*plain), *rest, **options).toDF(*docs.columns)
+
+    return run
+
+
 def remainder(doc_id: Column, parts: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``parts`` (a NULL id counts as '')."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % parts

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.logistic import fit_logistic, sigmoid
-from basketlab.llm.tables import saved
+from basketlab.llm.tables import any_columns, saved
 from basketlab.llm.textbatch import ALNUM, Slice, Words, map_texts, mix, prefixes, words_of
 
 BITS = 18
@@ -195,7 +195,11 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs.drop("score", "best", "together", "passages"), lambda piece: _score_slice(piece, model), _RESULT)
 
 
+@any_columns
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` whose score is below ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose score is below ``threshold``, with all their columns.
+
+    Each row is judged by its own text; rows with NULL or empty texts stay.
+    """
     work = lambda piece: {"_toxic": _score_slice(piece, model)["score"] >= threshold}
     return map_texts(docs, work, "_toxic BOOLEAN", keep_text=True).where("not _toxic").select(docs.columns)

@@ -97,3 +97,18 @@ def test_pipeline(spark):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_documents(spark), folder).columns == odd_documents(spark).columns, name
         assert stage(spark, no_documents(spark), folder).count() == 0, name
+
+
+def test_stages_take_any_column_names_and_missing_ids(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    item = max(spark.read.parquet(f"{folder}/benchmark.parquet").collect(), key=lambda r: len(r.text)).text
+    rows = [(None, f"{prose(1, 30)} {item} {prose(2, 30)}", "a", 1, 2, 3), (None, prose(3, 60), "a", 4, 5, 6), (7, prose(4, 60), None, 7, 8, 9)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING, `a.b` INT, _toxic INT, _clean INT")
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns, name
+        clean = {tuple(r[3:]) for r in kept.collect()}
+        if name == "benchmark leaks":
+            assert clean == {(4, 5, 6), (7, 8, 9)}
+        elif name != "source mix":
+            assert clean == {r[3:] for r in rows}, name
