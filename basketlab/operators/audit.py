@@ -168,6 +168,8 @@ def with_review(df: DataFrame, review: str = "review_json") -> DataFrame:
     passed, no issues, confidence 0.5. Adds ``parsed``, ``review_passed``,
     ``review_issues``, ``confidence`` and ``suggestion``.
     """
+    # Of a repeated key the last value counts, as in other JSON readers; Spark would reject the object.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = strip_ws(F.col(review))
     text = F.regexp_replace(text, r"(?U)```json\s*", "")
     text = F.regexp_replace(text, r"(?U)```\s*", "")

@@ -74,6 +74,7 @@ def test_review_verdicts(spark):
         (3, "q", "SELECT 1", [], [], '```json\n{"passed": true, "issues": ["a", 3, "b"], "confidence": 0.8}\n```'),
         (4, "q", "SELECT 1", [], [], '{"passed": "true", "confidence": "high", "suggestion": 5}'),
         (5, "q", "SELECT 1", [], [], None),
+        (6, "q", "SELECT 1", [], [], '{"passed": true, "passed": false}'),
     ])
     out = {r.run_id: (r.parsed, r.passed, list(r.issues), r.confidence, r.suggestion)
            for r in audit.parse_review_verdicts(df).collect()}
@@ -82,6 +83,7 @@ def test_review_verdicts(spark):
     assert out[3] == (True, True, ["a", "b"], 0.8, "")
     assert out[4] == (True, False, [], None, "")
     assert out[5] == (False, True, [], 0.5, "")
+    assert out[6] == (True, False, [], 0.0, "")
 
 
 @pytest.mark.parametrize("value,passed", [("0.59", True), ("1.5", False), ("59", True), ("101", False),
