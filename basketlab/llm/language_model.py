@@ -8,6 +8,9 @@ depend on how often the two longest histories were seen (in buckets of powers of
 weights are learned by expectation-maximisation on a twentieth of the documents, with the
 counts of all others; the final counts hold both.
 
+Words come back within a text. So a word's chance is also mixed with its share of the words
+before it in the same text, with a weight that depends on how many there are.
+
 Every distinct word is counted and scored once, in a Spark table that grows with the texts;
 texts only look their words up. n-grams are counted over that table. An n-gram's estimates
 follow from those of the n-gram without its first byte, so each step joins at most 256
@@ -35,6 +38,7 @@ HEAD_WORDS = 1 << 17
 HELD_OUT_SHARE = 20
 ROUNDS = 20
 _LEVELS = 16
+_PLACES = 24
 _BUCKETS = _LEVELS * _LEVELS
 # No UTF-8 text holds the byte of the pad, and no word holds a space or a line end.
 _PAD, _SPACE, _STOP = 255, 32, "\n"
@@ -211,8 +215,44 @@ def word_weight(held_out: DataFrame, total: int) -> float:
     return weight
 
 
-def score_words(words: DataFrame) -> tuple[DataFrame, int, int]:
-    """(word, n, score) of every word of a table like that of ``word_counts``, all counted words, and the distinct ones."""
+def _tokens(piece: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words and end of each text, each text's first one, their share of the words before them, and the level of that number."""
+    found = words_of(piece, SPACED)
+    token = np.insert(found.hashes.view(np.int64), found.first[1:], _END)
+    first = found.first + np.arange(piece.rows + 1)
+    row = np.repeat(np.arange(piece.rows), np.diff(first))
+    place = np.arange(len(token)) - first[row]
+    own = token ^ constants(piece.rows, 47).view(np.int64)[row]
+    order = np.argsort(own, kind="stable")
+    begins = np.flatnonzero(np.diff(own[order], prepend=~own[order[:1]]))
+    earlier = np.zeros(len(token), np.int64)
+    earlier[order] = np.arange(len(token)) - np.repeat(begins, np.diff(begins, append=len(token)))
+    return token, first, earlier / np.maximum(place, 1), np.minimum(np.log2(place + 1), _PLACES - 1).astype(np.int64)
+
+
+def repeat_weights(texts: DataFrame, words: DataFrame) -> np.ndarray:
+    """Weight of the words before in a text, per level of their number, from held-out texts and (word, chance) of their words."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch.column(0), 1 << 18):
+                token, _, share, level = _tokens(piece)
+                yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(share), pa.array(level)], ["word", "share", "level"])
+
+    seen = texts.select("text").mapInArrow(tokens, "word BIGINT, share DOUBLE, level BIGINT")
+    evidence = saved(seen.join(words, "word").select("level", (F.col("share") / F.greatest("chance", F.lit(1e-300))).alias("gain")), "repeated_words")
+    weights = np.full(_PLACES, 0.1)
+    for _ in range(ROUNDS):
+        weight = F.get(F.array(*map(F.lit, weights.tolist())), F.col("level").cast("int"))
+        part = weight * F.col("gain") / (weight * F.col("gain") + 1 - weight)
+        found = evidence.groupBy("level").agg(F.sum(part).alias("part"), F.count("*").alias("n")).toArrow()
+        weights = np.full(_PLACES, 0.01)
+        weights[found["level"].to_numpy()] = (found["part"].to_numpy() + 0.01) / (found["n"].to_numpy() + 1)
+    return weights
+
+
+def score_words(words: DataFrame, held_out_texts: DataFrame) -> tuple[DataFrame, int, int, np.ndarray]:
+    """(word, n, score) of every word of a table like that of ``word_counts``, all counted words, the distinct ones, and ``repeat_weights``."""
     both = F.col("counted") + F.col("held_out")
     counted, total, distinct = words.agg(
         F.coalesce(F.sum("counted"), F.lit(0)), F.coalesce(F.sum(both), F.lit(0)), F.count_if(both > 0)
@@ -222,11 +262,13 @@ def score_words(words: DataFrame) -> tuple[DataFrame, int, int]:
     weights = mixture_weights(evidence)
     held_out = saved(spelling_scores(words.where("held_out > 0"), evidence, weights), "held_out_words")
     weight = word_weight(held_out, counted)
+    learned = F.col("counted") * (weight / max(counted, 1)) + F.pow(F.lit(10.0), "spelling") * (1 - weight)
+    repeats = repeat_weights(held_out_texts, held_out.select("word", learned.alias("chance")))
     spelled = spelling_scores(words, estimates(grams, both, F.lit(True)), weights)
     # Of a very long word's chance only the logarithm can be written down.
     rare = F.col("spelling") + float(np.log10(1 - weight))
     chance = F.when(both > 0, F.log10(both * (weight / max(total, 1)) + F.pow(F.lit(10.0), rare))).otherwise(rare)
-    return saved(spelled.select("word", both.alias("n"), F.least(chance, F.lit(0.0)).alias("score")), "word_scores"), total, distinct
+    return saved(spelled.select("word", both.alias("n"), F.least(chance, F.lit(0.0)).alias("score")), "word_scores"), total, distinct, repeats
 
 
 def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
@@ -239,7 +281,8 @@ def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce("text", F.lit("")).alias("text")
     role = F.when(allowed, F.when(apart, 2).otherwise(1)).otherwise(0).alias("role")
-    words, tokens, distinct_words = score_words(saved(word_counts(docs.select(role, text)), "word_counts"))
+    texts = docs.select(role, text)
+    words, tokens, distinct_words, repeats = score_words(saved(word_counts(texts), "word_counts"), texts.where("role = 2"))
     below = float(np.log10(max(tokens + 0.5 * (distinct_words + 1), 0.5)))
     head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
     order = np.argsort(head["word"].to_numpy())
@@ -254,34 +297,35 @@ def score_documents(docs: DataFrame, allowed: Column) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch.column(2), 1 << 18):
-                found = words_of(piece, SPACED)
-                # Each text's words, then its end.
-                token = np.insert(found.hashes.view(np.int64), found.first[1:], _END)
-                first = found.first + np.arange(piece.rows + 1)
+                token, first, share, level = _tokens(piece)
+                repeated, fresh = repeats[level] * share, 1 - repeats[level]
                 at = np.searchsorted(frequent, token)
                 known = frequent[at] == token
                 row, at = np.repeat(np.arange(piece.rows), np.diff(first))[known], at[known]
                 rest = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
-                sums = [np.bincount(row, v[at], minlength=piece.rows) for v in (count > 0, base, score)]
+                chance = np.where(repeated[known] > 0, np.log10(fresh[known] * 10 ** score[at] + repeated[known]), score[at] + np.log10(fresh[known]))
+                sums = [np.bincount(row, v, minlength=piece.rows) for v in (count[at] > 0, base[at], chance)]
+                others = pa.StructArray.from_arrays([pa.array(v[~known]) for v in (token, repeated, fresh)], ["word", "repeated", "fresh"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(k).slice(piece.first_row, piece.rows) for k in range(2)]
                     + [pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
-                    + [pa.ListArray.from_arrays(pa.array(rest), pa.array(token[~known]))], ["_row", *own, "rest"],
+                    + [pa.ListArray.from_arrays(pa.array(rest), others)], ["_row", *own, "rest"],
                 )
 
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", text).mapInArrow(
-        look_up, f"_row BIGINT, doc_id {id_type}, n_tokens BIGINT, n_frequent BIGINT, frequent_base DOUBLE, frequent_score DOUBLE, rest ARRAY<BIGINT>"
-    ).select("_row", *own, F.posexplode_outer("rest").alias("_at", "word"))
+        look_up, f"_row BIGINT, doc_id {id_type}, n_tokens BIGINT, n_frequent BIGINT, frequent_base DOUBLE, frequent_score DOUBLE, rest ARRAY<STRUCT<word: BIGINT, repeated: DOUBLE, fresh: DOUBLE>>"
+    ).select("_row", *own, F.posexplode_outer("rest").alias("_at", "_other")).select("*", "_other.*")
     # A text's own figures stay on its first line only. A text without rare words has one line with a word of its own.
     first_line = F.coalesce(F.col("_at"), F.lit(0)) == 0
     lines = rows.select(
         "_row", *[F.when(first_line, F.col(c)).alias(c) for c in own],
-        F.coalesce("word", F.xxhash64("_row")).alias("word"), F.col("word").isNotNull().alias("_rare"),
+        F.coalesce("word", F.xxhash64("_row")).alias("word"), F.col("word").isNotNull().alias("_rare"), "repeated", "fresh",
     )
+    chance = F.when(F.col("repeated") > 0, F.log10(F.col("fresh") * F.pow(F.lit(10.0), "score_of_word") + F.col("repeated"))).otherwise(F.col("score_of_word") + F.log10("fresh"))
     rare = lambda value: F.coalesce(F.sum(F.when(F.col("_rare"), value)), F.lit(0))
-    return lines.join(words, "word", "left").groupBy("_row").agg(
+    return lines.join(words.withColumnRenamed("score", "score_of_word"), "word", "left").groupBy("_row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_frequent") + rare((F.col("n") > 0).cast("long"))).alias("n_known"),
         (F.max("frequent_base") + rare(F.log10(F.col("n") + 0.5) - below)).alias("base_score"),
-        (F.max("frequent_score") + rare(F.col("score"))).alias("score"),
+        (F.max("frequent_score") + rare(chance)).alias("score"),
     ).withColumn("train_tokens", F.lit(int(tokens))).drop("_row")

@@ -118,11 +118,11 @@ def test_letter_counts_and_weights_use_every_text(spark, monkeypatch):
     rows = [(k, prose(k, 30)) for k in range(700)]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
     seen = []
-    for name in ("mixture_weights", "word_weight"):
+    for name in ("mixture_weights", "word_weight", "repeat_weights"):
         learn = getattr(language_model, name)
         monkeypatch.setattr(language_model, name, lambda evidence, *rest, learn=learn: seen.extend([evidence, learn(evidence, *rest)]) or seen[-1])
     scored = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 600).collect()}
-    runs_held_out, weights, words_held_out, weight = seen
+    runs_held_out, weights, words_held_out, weight, _, repeats = seen
     apart = {r.doc_id for r in docs.where(F.pmod(F.xxhash64("doc_id", F.lit(43)), F.lit(language_model.HELD_OUT_SHARE)) == 0).collect()}
     words = {k: [*text.lower().split(), "\n"] for k, text in rows}
     runs = lambda word: [(b"\xff" * 5 + word.encode() + b" ")[i : i + 6] for i in range(len(word.encode()) + 1)]
@@ -137,11 +137,13 @@ def test_letter_counts_and_weights_use_every_text(spark, monkeypatch):
             followed.update({run[i:5]: n for i in range(6)})
     for k in (0, 300, 650, 699):
         total = 0
-        for word in words[k]:
+        for place, word in enumerate(words[k]):
             spelling = 1
             for run in runs(word):
                 estimates = [counts[run[i:]] / max(followed[run[i:5]], 1) for i in range(5, -1, -1)] + [1 / 256]
                 bucket = min(int(math.log2(followed[run[:5]] + 1)), 15) * 16 + min(int(math.log2(followed[run[1:5]] + 1)), 15)
                 spelling *= sum(w * e for w, e in zip(weights[:, bucket], estimates))
-            total += math.log10(weight * frequency[word] / frequency.total() + (1 - weight) * spelling)
+            chance = weight * frequency[word] / frequency.total() + (1 - weight) * spelling
+            repeat = repeats[int(math.log2(place + 1))]
+            total += math.log10((1 - repeat) * chance + repeat * words[k][:place].count(word) / max(place, 1))
         assert math.isclose(scored[k], total, rel_tol=1e-6)
