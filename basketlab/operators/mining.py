@@ -13,11 +13,11 @@ from basketlab.operators.warehouse import Warehouse
 def approx_product_reach(wh: Warehouse) -> DataFrame:
     """Distinct buyers of every product name.
 
-    Counting distinct (name, user) pairs is exact and, as pairs are combined in
-    the tasks that read them, no slower than an estimate; so names of any size are
-    counted the same way, well within the error that callers allow.
+    Counting distinct (name, user) pairs is exact and, as a user's lines are in one
+    task, no slower than an estimate; so names of any size are counted the same way,
+    well within the error that callers allow.
     """
-    pairs = wh.prior_with_products().select("product_name", "user_id").distinct()
+    pairs = wh.dealt_by(wh.prior_with_products().select("product_name", "user_id"), "user_id").distinct()
     return pairs.groupBy("product_name").agg(F.count("user_id").alias("unique_users"))
 
 
@@ -41,23 +41,31 @@ def approx_basket_size_quantiles(wh: Warehouse, accuracy: int = 10000) -> DataFr
 def co_purchase_all_pairs(wh: Warehouse, min_support: float = 0.001) -> DataFrame:
     """Pairs of product names bought together in at least ``min_support`` of baskets.
 
-    Mined with FP-growth, which grows frequent sets from per-item
-    conditional trees instead of listing every pair in every basket; a pair
-    is counted only when both names are frequent on their own.
+    A pair can only be frequent if both names are, and at most (mean basket size /
+    ``min_support``) names are, however many orders there are. These names are numbered in
+    order and broadcast; every basket keeps the numbers of its frequent names, and its pairs
+    are counted in the task where they arise before the counts are shuffled.
     """
-    from pyspark.ml.fpm import FPGrowth
-
+    n_baskets = wh.prior.select("order_id").distinct().count()
+    least = min_support * n_baskets
+    # The lines of a name's products are at least as many as its baskets.
+    per_name = wh.lines_by_product(F.count(F.lit(1)).alias("n")).groupBy("product_name").agg(F.sum("n").alias("n"))
+    names = sorted(r.product_name for r in per_name.where(F.col("n") >= least).select("product_name").collect())
+    numbered = wh.products.sparkSession.createDataFrame(list(enumerate(names)), "number int, product_name string")
+    ids = wh.products.join(F.broadcast(numbered), "product_name").select("product_id", "number")
     baskets = (
-        wh.prior_with_products().groupBy("order_id")
-        .agg(F.array_distinct(F.collect_list("product_name")).alias("items"))
+        wh.prior_of_kept_orders.join(F.broadcast(ids), "product_id").groupBy("order_id")
+        .agg(F.array_sort(F.collect_set("number")).alias("items")).where(F.size("items") > 1)
+    )
+    pairs = (
+        baskets.select("items", F.posexplode("items").alias("at", "a"))
+        .select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together")).where(F.col("orders_together") >= least)
     )
-    n_baskets = F.lit(baskets.count())
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("name_a"), F.array_max("items").alias("name_b"),
-        F.col("freq").alias("orders_together"),
+    name = {side: F.broadcast(numbered.toDF(side, f"name_{side}")) for side in "ab"}
+    return pairs.join(name["a"], "a").join(name["b"], "b").select(
+        "name_a", "name_b", "orders_together", (F.col("orders_together") / F.lit(n_baskets)).alias("support")
     )
-    return pairs.withColumn("support", F.col("orders_together") / n_baskets)
 
 
 def _segments(length, parts: int):

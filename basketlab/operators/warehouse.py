@@ -42,6 +42,8 @@ ORDER_COLUMNS = (
 LINE_COLUMNS = ("order_id", "product_id", "add_to_cart_order", "reordered")
 PRODUCT_COLUMNS = ("product_id", "product_name", "aisle_id", "department_id")
 MAX_PRODUCT_NAME = 200
+# Lines are compact on disk and in shuffles but not in a sort or a hash table.
+LINES_PER_TASK = 1_000_000
 
 
 def order_rules() -> Column:
@@ -49,9 +51,22 @@ def order_rules() -> Column:
     return F.col("order_dow").between(0, 6) & F.col("order_hour_of_day").between(0, 23)
 
 
-def clean_orders(shop_orders: DataFrame) -> DataFrame:
+def line_tasks(lines: DataFrame) -> int:
+    """How many tasks share the lines, so that none holds many more than ``LINES_PER_TASK``.
+
+    Left to its size in bytes, a task would get several million lines once tables are large.
+    Parquet files answer the count from their footers.
+    """
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+
+
+def clean_orders(shop_orders: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct order rows with day and hour in range, partitioned by order_id."""
-    return shop_orders.repartition("order_id").distinct().where(order_rules())
+    return _dealt(shop_orders, tasks, "order_id").distinct().where(order_rules())
+
+
+def _dealt(df: DataFrame, tasks: int | None, key: str) -> DataFrame:
+    return df.repartition(tasks, key) if tasks else df.repartition(key)
 
 
 def clean_products(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
@@ -65,18 +80,18 @@ def clean_products(products: DataFrame, aisles: DataFrame, departments: DataFram
     )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct line rows with a valid reorder flag, hash-partitioned by order_id."""
-    return lines.repartition("order_id").distinct().where(F.col("reordered").isin(0, 1))
+    return _dealt(lines, tasks, "order_id").distinct().where(F.col("reordered").isin(0, 1))
 
 
-def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def lines_with_orders(lines: DataFrame, orders: DataFrame, tasks: int | None = None) -> DataFrame:
     """Lines of kept orders, carrying the order's columns.
 
     An inner join is a semi-join here because kept orders are distinct rows and
     rows sharing an order_id are copies, so each line meets one order.
     """
-    return distinct_lines(lines).join(orders, "order_id").select(
+    return distinct_lines(lines, tasks).join(orders, "order_id").select(
         *LINE_COLUMNS, *[c for c in ORDER_COLUMNS if c != "order_id"]
     )
 
@@ -94,6 +109,8 @@ class Warehouse:
     train_of_kept_orders: DataFrame
     product_enriched: DataFrame | None = None
     holiday_features: DataFrame | None = None
+    # Tasks that share the prior lines (None: as Spark decides).
+    tasks: int | None = None
 
     @classmethod
     def from_raw(
@@ -104,16 +121,18 @@ class Warehouse:
     ) -> "Warehouse":
         departments = raw.departments.distinct()
         aisles = raw.aisles.distinct()
-        orders = clean_orders(raw.shop_orders)
+        tasks = line_tasks(raw.order_products_prior)
+        orders = clean_orders(raw.shop_orders, tasks)
         return cls(
             departments=departments,
             aisles=aisles,
             products=clean_products(raw.products, aisles, departments),
             orders=orders,
-            prior_of_kept_orders=lines_with_orders(raw.order_products_prior, orders),
-            train_of_kept_orders=lines_with_orders(raw.order_products_train, orders),
+            prior_of_kept_orders=lines_with_orders(raw.order_products_prior, orders, tasks),
+            train_of_kept_orders=lines_with_orders(raw.order_products_train, orders, tasks),
             product_enriched=product_enriched,
             holiday_features=holiday_features,
+            tasks=tasks,
         )
 
     @classmethod
@@ -146,11 +165,16 @@ class Warehouse:
             orders=orders,
             prior_of_kept_orders=with_order("order_products_prior"),
             train_of_kept_orders=with_order("order_products_train"),
+            tasks=line_tasks(store.read("order_products_prior")),
             **{name: store.read(name) for name in ("product_enriched", "holiday_features") if name in committed},
         )
 
     # -- derived views -------------------------------------------------
 
+    def dealt_by(self, lines: DataFrame, key: str) -> DataFrame:
+        """Prior lines with equal ``key`` (not a skewed one) in one task, about as many lines in each."""
+        return _dealt(lines, self.tasks, key)
+
     @cached_property
     def prior_detail(self) -> DataFrame:
         """Warehouse prior lines with their order's columns (order and product kept)."""

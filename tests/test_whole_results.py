@@ -1,12 +1,14 @@
 """Results that must not depend on partitioning, size, file formats or earlier runs."""
 
 import os
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import number_text
-from basketlab.operators import adhoc, audit, kpis, mining
+from basketlab.operators import adhoc, audit, kpis, mining, warehouse
 from basketlab.plans import loading
 from basketlab.plans.reports import reorder_propensity_model
 from basketlab.schemas import RAW_SCHEMAS
@@ -44,6 +46,26 @@ def test_reach_is_exact(spark):
     assert {r.product_name: r.unique_users for r in mining.approx_product_reach(wh).collect()} == expected
 
 
+def test_frequent_pairs_equal_a_plain_count(spark):
+    wh = small_warehouse(spark)
+    baskets = {}
+    for r in wh.prior_with_products().collect():
+        baskets.setdefault(r.order_id, set()).add(r.product_name)
+    for support in (0.001, 0.5):
+        count = Counter(pair for names in baskets.values() for pair in combinations(sorted(names), 2))
+        expected = {(*pair, n, n / len(baskets)) for pair, n in count.items() if n >= support * len(baskets)}
+        found = mining.co_purchase_all_pairs(wh, support)
+        assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_tasks_share_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 100)
+    lines = spark.range(5000).selectExpr("id AS order_id", "id AS product_id", "1 AS add_to_cart_order", "1 AS reordered")
+    dealt = warehouse.distinct_lines(lines, warehouse.line_tasks(lines))
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
+
+
 def test_resumed_load_notices_new_rows(spark, scratch):
     for name, df in planted(spark).as_dict().items():
         df.write.parquet(f"{scratch}/{name}.parquet")
