@@ -119,9 +119,10 @@ def basket_skew_report(wh: Warehouse, k: int = 10) -> DataFrame:
 
     An order belongs to one user, so distinct orders and users are counted by adding up
     in steps: lines per order, orders per user, users per value. A hot value is thus
-    combined before every shuffle and never meets one task as single lines.
+    combined before every shuffle and never meets one task as single lines. Lines are
+    dealt by user once, before each is taken for every key; both first steps stay there.
     """
-    lines = wh.prior_with_products()
+    lines = wh.dealt_by(wh.prior_with_products().select("user_id", *[k for k in SKEW_KEYS if k != "user_id"]), "user_id")
     value = F.explode(F.array(*[F.struct(
         F.lit(key).alias("key_column"),
         F.lit(None).cast("long").alias("number") if key == "product_name" else F.col(key).cast("long").alias("number"),
