@@ -48,8 +48,11 @@ def orders_by_hour(wh: Warehouse) -> DataFrame:
 
 
 def _name_order_pairs(wh: Warehouse) -> DataFrame:
-    """Distinct (product_name, order_id) of warehouse prior lines."""
-    return wh.prior_with_products().select("product_name", "order_id").distinct()
+    """Distinct (product_name, order_id) of warehouse prior lines.
+
+    Most pairs are distinct already, so they are dealt by order before they are compared.
+    """
+    return wh.dealt_by(wh.prior_with_products().select("product_name", "order_id"), "order_id").distinct()
 
 
 def top_products(wh: Warehouse, k: int | None = 10) -> DataFrame:
@@ -168,7 +171,7 @@ def retention_by_cohort(wh: Warehouse, cohorts: int = 10, min_orders: int = 5) -
 def aisles_per_order(wh: Warehouse) -> DataFrame:
     """(order_id, aisles): distinct aisles among each prior basket's products."""
     return (
-        wh.prior_with_products().groupBy("order_id")
+        wh.dealt_by(wh.prior_with_products().select("order_id", "aisle_id"), "order_id").groupBy("order_id")
         .agg(F.count_distinct("aisle_id").alias("aisles"))
     )
 
