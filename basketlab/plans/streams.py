@@ -29,6 +29,6 @@ def stream_eval_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_prior_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    root = stable_root(spark, "prior_lines_ingest", folder)
+    root = stable_root(spark, "prior_lines", folder)
     ingest.ingest_prior_lines(spark, read_stream(spark, folder, "order_products_prior"), root).awaitTermination()
     return ingest.published(TableStore(spark, root), ingest.LINES)

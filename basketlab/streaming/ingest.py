@@ -1,12 +1,10 @@
 """Continuous loading of arriving prior basket lines.
 
 Each (order_id, product_id) line is written once however often it arrives:
-the stream drops repeats with a keyed ``dropDuplicates`` whose state lives in
-the checkpoint, so a copy arriving in a later batch, or after a restart, is
-recognised. Each micro-batch is published as its own committed part of the
-line table (or of the quarantine, for reorder flags other than 0 and 1),
-named by batch id: a batch that Spark replays after a stop finds its part
-already committed and writes nothing, so no line is written twice.
+every micro-batch adds a committed part to the line table (or to the
+quarantine, for reorder flags other than 0 and 1) with the lines that no
+earlier part holds. A copy arriving in a later batch, or after a restart, is
+recognised by the lines already written.
 """
 
 from __future__ import annotations
@@ -16,6 +14,9 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.warehouse import LINE_COLUMNS
 from basketlab.sources.store import TableStore
+from basketlab.streaming.parts import add_part, published
+
+__all__ = ["LINES", "QUARANTINE", "ingest_prior_lines", "published"]
 
 LINES = "lines"
 QUARANTINE = "quarantine"
@@ -23,30 +24,18 @@ QUARANTINE = "quarantine"
 
 def _write_batch(store: TableStore):
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = F.col("reordered").isin(0, 1)
-        for part, rows in ((LINES, batch.where(valid)), (QUARANTINE, batch.where(~F.coalesce(valid, F.lit(False))))):
-            name = f"{part}_batch_{batch_id:012d}"
-            if not store.has(name):
-                store.write(name, rows)
+        # A corrected line that follows a bad one with the same key is not a repeat.
+        valid = F.coalesce(F.col("reordered").isin(0, 1), F.lit(False))
+        for table, rows in ((LINES, batch.where(valid)), (QUARANTINE, batch.where(~valid))):
+            add_part(store, table, batch_id, rows, ["order_id", "product_id"])
     return write
 
 
-def published(store: TableStore, part: str) -> DataFrame | None:
-    """Union of the committed batch parts of ``part`` (lines or quarantine)."""
-    paths = [p for t, (p, _) in sorted(store.committed().items()) if t.startswith(f"{part}_batch_")]
-    if not paths:
-        return None
-    return store.spark.read.parquet(*paths)
-
-
 def ingest_prior_lines(spark: SparkSession, lines_stream: DataFrame, root: str, available_now: bool = True):
     """Start the ingest of a stream of line rows into the table folder ``root``."""
     store = TableStore(spark, root)
-    # A corrected line that follows a bad one with the same key is not a repeat.
-    valid = F.coalesce(F.col("reordered").isin(0, 1), F.lit(False))
-    once = lines_stream.select(*LINE_COLUMNS, valid.alias("_valid")).dropDuplicates(["order_id", "product_id", "_valid"]).drop("_valid")
     writer = (
-        once.writeStream.outputMode("append")
+        lines_stream.select(*LINE_COLUMNS).writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/_checkpoint")
         .foreachBatch(_write_batch(store))
     )
