@@ -17,12 +17,12 @@ from basketlab.streaming import ingest, monitors
 
 
 def stream_query_log_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    root = stable_root(spark, "query_log_monitor", folder)
+    root = stable_root(spark, "run_log_health", folder)
     return monitors.stream_query_log_monitor(spark, read_stream(spark, folder, "query_runs"), root)
 
 
 def stream_eval_scores(spark: SparkSession, folder: str) -> DataFrame:
-    root = stable_root(spark, "eval_scores_stream", folder)
+    root = stable_root(spark, "run_log_scores", folder)
     return monitors.stream_eval_scores(
         spark, read_stream(spark, folder, "query_runs"), read_table(spark, folder, "eval_cases"), root
     )

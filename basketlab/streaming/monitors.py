@@ -1,32 +1,38 @@
 """Streaming views of the query log: hourly run health and benchmark scores.
 
-Both read the log as a file stream, count each run_id once (a stateful
-``dropDuplicates`` on the key, kept in the checkpoint so a restart neither
-loses nor repeats a run), and keep a small aggregate state: one row per hour
-window or per benchmark category. No watermark drops late rows: a run logged
-days after it started still lands in its own start hour, and that window's
-row is revised. The aggregate is emitted whole each micro-batch (it is small
-and bounded by the number of windows or categories) and published as a new
-snapshot of a table, so readers always see a complete result.
+Both read the log as a file stream and count each run_id once: every
+micro-batch adds its new runs, cut down to what the figures need, as a
+committed part (see ``parts``), so a restart neither loses nor repeats a run.
+No watermark drops late rows: a run logged days after it started still lands
+in its own start hour, and that window's row is revised. After each
+micro-batch the figures over all parts (one row per hour window or benchmark
+category) are published as a new snapshot of a table, so readers always see a
+complete result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.operators.audit import with_policy, with_sql
-from basketlab.operators.evaluation import category_counts as count_by_category
-from basketlab.operators.evaluation import finish_category_report, score_columns
+from basketlab.operators.evaluation import category_counts, finish_category_report, score_columns
 from basketlab.sources.store import TableStore
+from basketlab.streaming.parts import add_part, published
+
+RUNS = "runs"
+# Log rows with their raw replies are long: fewer of them share a task.
+REPLIES_PER_TASK = 100_000
 
 
 def hourly_run_health(runs: DataFrame) -> DataFrame:
-    """(window_start, runs, errors, avg_latency_sec) per UTC hour of started_at, each run_id once.
+    """(window_start, runs, errors, avg_latency_sec) per UTC hour of started_at, each run_id once."""
+    return _by_hour(runs.dropDuplicates(["run_id"]))
 
-    Works on a batch or a streaming DataFrame.
-    """
-    once = runs.dropDuplicates(["run_id"])
+
+def _by_hour(once: DataFrame) -> DataFrame:
     return (
         once.groupBy(F.window("started_at", "1 hour").alias("w"))
         .agg(
@@ -38,26 +44,15 @@ def hourly_run_health(runs: DataFrame) -> DataFrame:
     )
 
 
-def category_counts(runs: DataFrame, cases: DataFrame) -> DataFrame:
-    """Raw per-category benchmark counts, each run_id once; works on a stream."""
-    return count_by_category(score_columns(with_policy(with_sql(runs)), cases))
-
-
-def _publish_snapshots(store: TableStore, table: str, finish=None):
+def run_snapshot_stream(runs: DataFrame, store: TableStore, table: str, checkpoint: str,
+                        add: Callable[[DataFrame, int], None], figures: Callable[[DataFrame], DataFrame],
+                        available_now: bool = True):
+    """Run a stream that adds each micro-batch's new runs with ``add`` and publishes ``figures`` of all runs as ``table``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        store.write(table, result.coalesce(1))
-    return write
-
-
-def run_snapshot_stream(stream: DataFrame, store: TableStore, table: str, checkpoint: str,
-                        finish=None, available_now: bool = True):
-    """Run a complete-mode aggregate stream that publishes each result as a snapshot of ``table``."""
-    writer = (
-        stream.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publish_snapshots(store, table, finish))
-    )
+        add(batch, batch_id)
+        store.write(table, figures(published(store, RUNS)).coalesce(1))
+
+    writer = runs.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -65,15 +60,29 @@ def run_snapshot_stream(stream: DataFrame, store: TableStore, table: str, checkp
 def stream_query_log_monitor(spark: SparkSession, runs_stream: DataFrame, root: str) -> DataFrame:
     """Keep ``<root>`` hourly run health current from a stream of log rows; returns the latest snapshot."""
     store = TableStore(spark, root)
-    query = run_snapshot_stream(hourly_run_health(runs_stream), store, "hourly_health", f"{root}/_checkpoint")
-    query.awaitTermination()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_part(store, RUNS, batch_id, batch, ["run_id"])
+
+    # Whether a run failed is enough; its message is not kept.
+    failed = F.when(F.col("error").isNotNull(), True).alias("error")
+    runs = runs_stream.select("run_id", "started_at", failed, "latency_sec")
+    run_snapshot_stream(runs, store, "hourly_health", f"{root}/_checkpoint", add, _by_hour).awaitTermination()
     return store.read("hourly_health")
 
 
 def stream_eval_scores(spark: SparkSession, runs_stream: DataFrame, cases: DataFrame, root: str) -> DataFrame:
     """Keep per-category benchmark scores current from a stream of log rows; returns the latest snapshot."""
     store = TableStore(spark, root)
-    query = run_snapshot_stream(category_counts(runs_stream, cases), store, "category_scores",
-                                f"{root}/_checkpoint", finish=finish_category_report)
-    query.awaitTermination()
+
+    def scored(runs: DataFrame) -> DataFrame:
+        return score_columns(with_policy(with_sql(runs)), cases)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_part(store, RUNS, batch_id, batch, ["run_id"], scored, REPLIES_PER_TASK)
+
+    def report(runs: DataFrame) -> DataFrame:
+        return finish_category_report(category_counts(runs))
+
+    run_snapshot_stream(runs_stream, store, "category_scores", f"{root}/_checkpoint", add, report).awaitTermination()
     return store.read("category_scores")
