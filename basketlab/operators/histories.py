@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import half_up_ratio
-from basketlab.operators.warehouse import Warehouse
+from basketlab.operators.warehouse import Warehouse, line_tasks
 
 ALLERGENS = ("milk", "eggs", "fish", "shellfish", "nuts", "peanuts", "wheat", "soy", "sesame")
 
@@ -39,13 +39,15 @@ def sequence_errors(orders: DataFrame) -> DataFrame:
     )
 
 
-def reorder_flag_errors(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def reorder_flag_errors(orders: DataFrame, lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """(rule, user_id, order_id, product_id): lines whose reorder flag contradicts the user's earlier orders.
 
     A product counts as reordered if an order of the user with a lower number has it.
+    ``tasks`` share the lines (None: as Spark decides).
     """
     history = Window.partitionBy("user_id", "product_id")
-    flagged = lines.join(orders.select("order_id", "user_id", "order_number"), "order_id").withColumn(
+    of_users = lines.join(orders.select("order_id", "user_id", "order_number"), "order_id")
+    flagged = (of_users.repartition(tasks, "user_id", "product_id") if tasks else of_users).withColumn(
         "bought_before", (F.col("order_number") > F.min("order_number").over(history)).cast("int")
     )
     return flagged.where(~F.col("reordered").eqNullSafe(F.col("bought_before"))).select(
@@ -64,7 +66,8 @@ def audit_order_history(orders: DataFrame, *line_tables: DataFrame) -> DataFrame
     for table in line_tables:
         part = table.select("order_id", "product_id", "reordered")
         lines = part if lines is None else lines.unionByName(part)
-    return sequence_errors(orders).unionByName(reorder_flag_errors(orders, lines.repartition("order_id").distinct()))
+    tasks = line_tasks(lines)
+    return sequence_errors(orders).unionByName(reorder_flag_errors(orders, lines.repartition(tasks, "order_id").distinct(), tasks))
 
 
 def churn_by_order_number(wh: Warehouse) -> DataFrame:
