@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.warehouse import MAX_PRODUCT_NAME
+from basketlab.operators.warehouse import MAX_PRODUCT_NAME, line_tasks
 
 
 def _flag_present(df: DataFrame, keys: DataFrame, key: str, flag: str, broadcast: bool) -> DataFrame:
@@ -44,7 +44,7 @@ def classify_lines(lines: DataFrame, order_ids: DataFrame, product_ids: DataFram
     the product check is a join to product ids, which adaptive execution
     broadcasts while the product table is small.
     """
-    df = lines.repartition("order_id").distinct()
+    df = lines.repartition(line_tasks(lines), "order_id").distinct()
     df = _flag_present(df, order_ids, "order_id", "_o", False)
     df = _flag_present(df, product_ids, "product_id", "_p", False)
     rule = (

@@ -153,9 +153,10 @@ class Warehouse:
     def stored(cls, store: TableStore) -> "Warehouse":
         """The warehouse as a load has written it; its rows are clean and are only joined."""
         orders = store.read("orders")
+        tasks = line_tasks(store.read("order_products_prior"))
 
         def with_order(lines: str) -> DataFrame:
-            return store.read(lines).join(orders, "order_id").select(*LINE_COLUMNS, *[c for c in ORDER_COLUMNS if c != "order_id"])
+            return _dealt(store.read(lines), tasks, "order_id").join(orders, "order_id").select(*LINE_COLUMNS, *[c for c in ORDER_COLUMNS if c != "order_id"])
 
         committed = store.committed()
         return cls(
@@ -165,7 +166,7 @@ class Warehouse:
             orders=orders,
             prior_of_kept_orders=with_order("order_products_prior"),
             train_of_kept_orders=with_order("order_products_train"),
-            tasks=line_tasks(store.read("order_products_prior")),
+            tasks=tasks,
             **{name: store.read(name) for name in ("product_enriched", "holiday_features") if name in committed},
         )
 

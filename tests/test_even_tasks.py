@@ -1,6 +1,6 @@
 """Basket lines are dealt to as many tasks as their number asks for, and stay there."""
 
-from basketlab.operators import histories
+from basketlab.operators import histories, quarantine
 
 
 def plan(df) -> str:
@@ -13,3 +13,9 @@ def test_history_audit_deals_lines_by_number(spark, monkeypatch):
     lines = spark.createDataFrame([(1, 7, 0)], "order_id LONG, product_id LONG, reordered INT")
     dealt = [line for line in plan(histories.audit_order_history(orders, lines)).splitlines() if "RepartitionByExpression" in line]
     assert len(dealt) == 2 and all("], 17" in line for line in dealt)
+
+
+def test_loaded_lines_are_dealt_by_number(spark, monkeypatch):
+    monkeypatch.setattr(quarantine, "line_tasks", lambda lines: 17, raising=False)
+    lines = spark.createDataFrame([(1, 7, 1, 0)], "order_id LONG, product_id LONG, add_to_cart_order INT, reordered INT")
+    assert "], 17" in plan(quarantine.classify_lines(lines, lines.select("order_id"), lines.select("product_id")))
