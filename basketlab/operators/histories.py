@@ -108,9 +108,15 @@ def allergen_exposure(wh: Warehouse, allergens: tuple[str, ...] = ALLERGENS) ->
         F.lower("product_name").alias("_name"), F.explode(named_words("ingredients_text", allergens)).alias("allergen")
     ).distinct()
     carried = wh.products.select("product_id", F.lower("product_name").alias("_name")).join(listed, "_name").select("product_id", "allergen").distinct()
-    return wh.prior_of_kept_orders.select("order_id", "product_id", "user_id", "order_number").join(carried, "product_id").groupBy("user_id", "allergen").agg(
-        F.count_distinct("product_id").alias("products"), F.count_distinct("order_id").alias("orders"),
-        F.max("order_number").alias("last_order_number"),
+    exposed = wh.prior_of_kept_orders.select("order_id", "product_id", "user_id", "order_number").join(carried, "product_id")
+    # Each line counts as its product and as its order; all steps stay with the user's task.
+    item = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("product", "order")]))
+    items = wh.dealt_by(exposed, "user_id").select("user_id", "allergen", "order_number", item.alias("item")).groupBy(
+        "user_id", "allergen", "item.kind", "item.id",
+    ).agg(F.max("order_number").alias("last"))
+    return items.groupBy("user_id", "allergen").agg(
+        F.count_if(F.col("kind") == "product").alias("products"), F.count_if(F.col("kind") == "order").alias("orders"),
+        F.max("last").alias("last_order_number"),
     )
 
 

@@ -1,6 +1,9 @@
 """Basket lines are dealt to as many tasks as their number asks for, and stay there."""
 
+from dataclasses import replace
+
 from basketlab.operators import histories, quarantine
+from tests.small_warehouse import small_warehouse
 
 
 def plan(df) -> str:
@@ -19,3 +22,17 @@ def test_loaded_lines_are_dealt_by_number(spark, monkeypatch):
     monkeypatch.setattr(quarantine, "line_tasks", lambda lines: 17, raising=False)
     lines = spark.createDataFrame([(1, 7, 1, 0)], "order_id LONG, product_id LONG, add_to_cart_order INT, reordered INT")
     assert "], 17" in plan(quarantine.classify_lines(lines, lines.select("order_id"), lines.select("product_id")))
+
+
+def test_allergens_are_counted_where_the_lines_were_dealt(spark):
+    food = spark.createDataFrame([("banana", "milk, soy"), ("KEFIR", "milk")], "product_name STRING, ingredients_text STRING")
+    wh = replace(small_warehouse(spark), product_enriched=food, tasks=17)
+    found = histories.allergen_exposure(wh)
+    assert "Expand" not in plan(found) and "], 17" in plan(found)
+    names = {r.product_id: r.product_name.lower() for r in wh.products.collect()}
+    carried, want = {"banana": ("milk", "soy"), "kefir": ("milk",)}, {}
+    for r in wh.prior_of_kept_orders.collect():
+        for allergen in carried.get(names.get(r.product_id), ()):
+            want.setdefault((r.user_id, allergen), []).append((r.product_id, r.order_id, r.order_number))
+    assert want and {(r.user_id, r.allergen): (r.products, r.orders, r.last_order_number) for r in found.collect()} == {
+        key: (len({p for p, _, _ in v}), len({o for _, o, _ in v}), max(n for _, _, n in v)) for key, v in want.items()}
