@@ -51,13 +51,13 @@ def order_rules() -> Column:
     return F.col("order_dow").between(0, 6) & F.col("order_hour_of_day").between(0, 23)
 
 
-def line_tasks(lines: DataFrame, per_task: int = LINES_PER_TASK) -> int:
-    """How many tasks share the lines, so that none holds many more than ``per_task``.
+def line_tasks(lines: DataFrame, per_task: int | None = None) -> int:
+    """How many tasks share the lines, so that none holds many more than ``per_task`` (None: ``LINES_PER_TASK``).
 
     Left to its size in bytes, a task would get several million lines once tables are large.
     Parquet files answer the count from their footers.
     """
-    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // per_task))
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // (per_task or LINES_PER_TASK)))
 
 
 def clean_orders(shop_orders: DataFrame, tasks: int | None = None) -> DataFrame:
