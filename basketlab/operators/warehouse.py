@@ -21,7 +21,8 @@ Departments and aisles are fixed-size dimensions and are broadcast by hint.
 Products and orders grow with the data and are left to adaptive execution,
 which broadcasts them only when their measured size is under
 ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise keeps a
-shuffled join (with skew splitting).
+shuffled join (with skew splitting). Above ``FEW_PRODUCTS`` products, single
+lines are joined to them without a sort.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ PRODUCT_COLUMNS = ("product_id", "product_name", "aisle_id", "department_id")
 MAX_PRODUCT_NAME = 200
 # Lines are compact on disk and in shuffles but not in a sort or a hash table.
 LINES_PER_TASK = 1_000_000
+# Spark broadcasts about this many products by default.
+FEW_PRODUCTS = 500_000
 
 
 def order_rules() -> Column:
@@ -111,6 +114,8 @@ class Warehouse:
     holiday_features: DataFrame | None = None
     # Tasks that share the prior lines (None: as Spark decides).
     tasks: int | None = None
+    # More products than ``FEW_PRODUCTS``.
+    many_products: bool = False
 
     @classmethod
     def from_raw(
@@ -133,6 +138,7 @@ class Warehouse:
             product_enriched=product_enriched,
             holiday_features=holiday_features,
             tasks=tasks,
+            many_products=raw.products.count() > FEW_PRODUCTS,
         )
 
     @classmethod
@@ -167,6 +173,7 @@ class Warehouse:
             prior_of_kept_orders=with_order("order_products_prior"),
             train_of_kept_orders=with_order("order_products_train"),
             tasks=tasks,
+            many_products=store.row_count("products") > FEW_PRODUCTS,
             **{name: store.read(name) for name in ("product_enriched", "holiday_features") if name in committed},
         )
 
@@ -176,18 +183,22 @@ class Warehouse:
         """Prior lines with equal ``key`` (not a skewed one) in one task, about as many lines in each."""
         return _dealt(lines, self.tasks, key)
 
+    def _of_products(self, lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+        """Single lines joined to their products.
+
+        Many products are shuffled and looked up in a hash table per task, and the lines stream past it.
+        A sort would hold all lines of a task, and those of a hot product share one.
+        """
+        return lines.join(products.hint("shuffle_hash") if self.many_products else products, "product_id", how)
+
     @cached_property
     def prior_detail(self) -> DataFrame:
         """Warehouse prior lines with their order's columns (order and product kept)."""
-        return self.prior_of_kept_orders.join(
-            self.products.select("product_id"), "product_id", "left_semi"
-        )
+        return self._of_products(self.prior_of_kept_orders, self.products.select("product_id"), "left_semi")
 
     @cached_property
     def train_detail(self) -> DataFrame:
-        return self.train_of_kept_orders.join(
-            self.products.select("product_id"), "product_id", "left_semi"
-        )
+        return self._of_products(self.train_of_kept_orders, self.products.select("product_id"), "left_semi")
 
     @property
     def prior(self) -> DataFrame:
@@ -201,7 +212,7 @@ class Warehouse:
 
     def prior_with_products(self) -> DataFrame:
         """Warehouse prior lines with order columns and the product's name, aisle and department ids."""
-        return self.prior_of_kept_orders.join(self.products, "product_id")
+        return self._of_products(self.prior_of_kept_orders, self.products)
 
     def lines_by_product(self, *aggs: Column) -> DataFrame:
         """Per-product aggregates of warehouse prior lines, joined to the product.

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from basketlab.operators import histories, quarantine
+from basketlab.operators import histories, quarantine, warehouse
 from tests.small_warehouse import small_warehouse
 
 
@@ -36,3 +36,12 @@ def test_allergens_are_counted_where_the_lines_were_dealt(spark):
             want.setdefault((r.user_id, allergen), []).append((r.product_id, r.order_id, r.order_number))
     assert want and {(r.user_id, r.allergen): (r.products, r.orders, r.last_order_number) for r in found.collect()} == {
         key: (len({p for p, _, _ in v}), len({o for _, o, _ in v}), max(n for _, _, n in v)) for key, v in want.items()}
+
+
+def test_lines_of_many_products_are_joined_without_a_sort(spark, monkeypatch):
+    few = small_warehouse(spark)
+    monkeypatch.setattr(warehouse, "FEW_PRODUCTS", 0, raising=False)
+    many = small_warehouse(spark)
+    for lines in (lambda wh: wh.prior_with_products(), lambda wh: wh.prior, lambda wh: wh.train):
+        assert "strategy=shuffle_hash" in plan(lines(many)) and "strategy=shuffle_hash" not in plan(lines(few))
+        assert sorted(map(repr, lines(many).collect())) == sorted(map(repr, lines(few).collect())) != []
