@@ -25,7 +25,8 @@ def kpi_snapshot(wh: Warehouse) -> DataFrame:
         half_up_mean("days_since_prior_order").alias("avg_days_between_orders"),
         F.count_distinct("user_id").alias("total_unique_users"),
     )
-    baskets = wh.prior_with_products().groupBy("order_id").agg(
+    lines = wh.prior_with_products().select("order_id", "reordered", "aisle_id")
+    baskets = wh.dealt_by(lines, "order_id").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_items"),
         F.sum("reordered").alias("_reordered"),
         F.count_distinct("aisle_id").alias("_aisles"),

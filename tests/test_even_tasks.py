@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from basketlab.operators import histories, quarantine, warehouse
+from basketlab.operators import histories, profiles, quarantine, warehouse
 from tests.small_warehouse import small_warehouse
 
 
@@ -45,3 +45,7 @@ def test_lines_of_many_products_are_joined_without_a_sort(spark, monkeypatch):
     for lines in (lambda wh: wh.prior_with_products(), lambda wh: wh.prior, lambda wh: wh.train):
         assert "strategy=shuffle_hash" in plan(lines(many)) and "strategy=shuffle_hash" not in plan(lines(few))
         assert sorted(map(repr, lines(many).collect())) == sorted(map(repr, lines(few).collect())) != []
+
+
+def test_snapshot_deals_baskets_by_number(spark):
+    assert "], 17" in plan(profiles.kpi_snapshot(replace(small_warehouse(spark), tasks=17)))
