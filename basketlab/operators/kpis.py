@@ -22,9 +22,9 @@ def total_orders(wh: Warehouse) -> DataFrame:
 def basket_sizes(wh: Warehouse) -> DataFrame:
     """(order_id, items): prior lines per order that has any.
 
-    The lines are already hash-partitioned by order_id, so this adds no shuffle.
+    Lines that are still hash-partitioned by order_id are not shuffled again.
     """
-    return wh.prior.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
+    return wh.dealt_by(wh.prior.select("order_id"), "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
 
 
 def avg_basket_size(wh: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from basketlab.operators import histories, profiles, quarantine, warehouse
+from basketlab.operators import histories, kpis, profiles, quarantine, warehouse
 from tests.small_warehouse import small_warehouse
 
 
@@ -49,3 +49,7 @@ def test_lines_of_many_products_are_joined_without_a_sort(spark, monkeypatch):
 
 def test_snapshot_deals_baskets_by_number(spark):
     assert "], 17" in plan(profiles.kpi_snapshot(replace(small_warehouse(spark), tasks=17)))
+
+
+def test_basket_sizes_are_counted_in_tasks_by_number(spark):
+    assert "], 17" in plan(kpis.basket_sizes(replace(small_warehouse(spark), tasks=17)))
