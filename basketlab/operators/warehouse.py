@@ -45,8 +45,8 @@ PRODUCT_COLUMNS = ("product_id", "product_name", "aisle_id", "department_id")
 MAX_PRODUCT_NAME = 200
 # Lines are compact on disk and in shuffles but not in a sort or a hash table.
 LINES_PER_TASK = 1_000_000
-# Spark broadcasts about this many products by default.
-FEW_PRODUCTS = 500_000
+# Spark broadcasts this many products by default, and at most about twice as many.
+FEW_PRODUCTS = 250_000
 
 
 def order_rules() -> Column:
